@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crease.plans import publish, reports, views
+from crease.plans import innings, matches, players, publish, quality, reports, seasons, views
 from crease.session import fresh_dir
 from crease.sources import tables
 
@@ -125,3 +125,157 @@ def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     location = fresh_dir(spark, "reports")
     publish.publish_reports(_d(spark, data_dir), location).collect()
     return publish.refresh_dashboard(spark, location)
+
+
+def _mi(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.match_info(spark, data_dir)
+
+
+# Match-level analytics.
+def innings_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matches.innings_totals(_d(spark, data_dir))
+
+
+def win_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matches.win_margins(_mi(spark, data_dir))
+
+
+def toss_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matches.toss_advantage(_mi(spark, data_dir))
+
+
+def points_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matches.points_table(_mi(spark, data_dir))
+
+
+def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matches.head_to_head(_mi(spark, data_dir))
+
+
+def venue_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matches.venue_scoring(_d(spark, data_dir))
+
+
+def player_of_match_awards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matches.player_of_match_awards(_mi(spark, data_dir))
+
+
+def home_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matches.home_advantage(_mi(spark, data_dir), tables.teams(spark, data_dir))
+
+
+def toss_decision_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matches.toss_decision_trend(_mi(spark, data_dir))
+
+
+def match_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matches.match_reconciliation(_mi(spark, data_dir), _d(spark, data_dir))
+
+
+# Data quality.
+def delivery_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.delivery_quality_checks(_d(spark, data_dir))
+
+
+def match_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.match_consistency(_d(spark, data_dir))
+
+
+def late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_deliveries(_d(spark, data_dir))
+
+
+def player_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.player_name_variants(_d(spark, data_dir))
+
+
+# Players.
+def batter_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return players.batter_season_stats(_d(spark, data_dir))
+
+
+def bowler_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return players.bowler_season_stats(_d(spark, data_dir))
+
+
+def batter_bowler_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return players.batter_bowler_matchups(_d(spark, data_dir))
+
+
+def batting_innings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return players.batting_innings(_d(spark, data_dir))
+
+
+def batting_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return players.batting_milestones(players.batting_innings(_d(spark, data_dir)))
+
+
+def highest_innings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return players.highest_innings(players.batting_innings(_d(spark, data_dir)))
+
+
+def best_bowling_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return players.best_bowling_figures(_d(spark, data_dir))
+
+
+def player_careers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return players.player_careers(tables.players(spark, data_dir), _d(spark, data_dir))
+
+
+def country_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return players.country_leaderboard(tables.players(spark, data_dir), _d(spark, data_dir))
+
+
+def batter_rank_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    return players.batter_rank_by_season(_d(spark, data_dir))
+
+
+def rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _d(spark, data_dir)
+    return players.rolling_form(players.batting_innings(d), d)
+
+
+# Within innings.
+def partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
+    return innings.partnerships(_d(spark, data_dir))
+
+
+def run_rate_worm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return innings.run_rate_worm(_d(spark, data_dir))
+
+
+# Seasons and teams.
+def phase_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasons.phase_runs(_d(spark, data_dir))
+
+
+def franchise_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasons.franchise_runs(_d(spark, data_dir), tables.teams(spark, data_dir))
+
+
+def team_season_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasons.team_season_rank(_d(spark, data_dir))
+
+
+def season_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasons.season_growth(_d(spark, data_dir))
+
+
+def over_season_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasons.over_season_matrix(_d(spark, data_dir))
+
+
+def wicket_kinds_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasons.wicket_kinds_by_season(_d(spark, data_dir))
+
+
+def runs_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasons.runs_rollup(_d(spark, data_dir))
+
+
+def extras_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasons.extras_by_team(_d(spark, data_dir))
+
+
+def competition_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasons.competition_season_stats(_d(spark, data_dir))
