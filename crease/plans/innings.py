@@ -70,3 +70,31 @@ def run_rate_worm(d: DataFrame) -> DataFrame:
         F.sum("runs").over(upto).alias("cumulative_runs"),
         F.sum("wickets").over(upto).alias("cumulative_wickets"),
     )
+
+
+# Reference SQL over a view named ``deliveries``, run on DuckDB by the tests.
+PARTNERSHIPS_SQL = """
+WITH k AS (
+  SELECT *, CAST(over AS BIGINT) * 1000 + ball AS pos FROM deliveries
+  WHERE match_id IS NOT NULL AND innings IS NOT NULL AND over IS NOT NULL AND ball IS NOT NULL),
+n AS (
+  SELECT k.*, CAST(1 + coalesce(SUM(CASE WHEN wicket_kind IS NOT NULL THEN 1 ELSE 0 END) OVER (
+            PARTITION BY match_id, innings ORDER BY pos
+            RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS INTEGER) AS partnership
+  FROM k)
+SELECT match_id, innings, partnership, CAST(SUM(runs_total) AS BIGINT) AS runs,
+       CAST(SUM(valid_ball) AS BIGINT) AS balls, bool_or(wicket_kind IS NOT NULL) AS ended_by_wicket
+FROM n GROUP BY ALL
+"""
+
+RUN_RATE_WORM_SQL = """
+WITH o AS (
+  SELECT match_id, innings, over, CAST(coalesce(SUM(runs_total), 0) AS BIGINT) AS runs,
+         COUNT(CASE WHEN wicket_kind IS NOT NULL THEN 1 END) AS wickets
+  FROM deliveries WHERE match_id IS NOT NULL AND innings IS NOT NULL AND over IS NOT NULL
+  GROUP BY ALL)
+SELECT *, CAST(SUM(runs) OVER w AS BIGINT) AS cumulative_runs,
+       CAST(SUM(wickets) OVER w AS BIGINT) AS cumulative_wickets
+FROM o WINDOW w AS (PARTITION BY match_id, innings ORDER BY over
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

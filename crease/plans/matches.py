@@ -197,3 +197,133 @@ def match_reconciliation(match_info: DataFrame, d: DataFrame) -> DataFrame:
         .alias("toss_mismatch"),
     )
     return out.where(~F.col("in_sheets") | (F.col("delivery_rows") == 0) | F.col("toss_mismatch"))
+
+
+# Reference SQL, over views named ``deliveries``, ``match_info`` and ``teams``;
+# the tests run it on DuckDB and compare it with the DataFrame functions.
+CURRENT_SHEETS_SQL = """
+SELECT * FROM match_info
+QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY revision DESC) = 1
+"""
+
+INNINGS_TOTALS_SQL = """
+WITH team_rows AS (
+  SELECT match_id, innings, batting_team, COUNT(*) AS n FROM deliveries
+  WHERE batting_team IS NOT NULL GROUP BY ALL),
+modal AS (
+  SELECT match_id, innings, batting_team FROM team_rows
+  QUALIFY row_number() OVER (PARTITION BY match_id, innings ORDER BY n DESC, batting_team) = 1),
+agg AS (
+  SELECT match_id, innings, CAST(SUM(runs_total) AS BIGINT) AS runs,
+         COUNT(CASE WHEN wicket_kind IS NOT NULL THEN 1 END) AS wickets,
+         CAST(SUM(valid_ball) AS BIGINT) AS legal_balls, CAST(SUM(runs_extras) AS BIGINT) AS extras
+  FROM deliveries GROUP BY ALL)
+SELECT a.match_id, a.innings, m.batting_team, a.runs, a.wickets, a.legal_balls, a.extras
+FROM agg a LEFT JOIN modal m
+  ON a.match_id IS NOT DISTINCT FROM m.match_id AND a.innings IS NOT DISTINCT FROM m.innings
+"""
+
+WIN_MARGINS_SQL = f"""
+WITH cur AS ({CURRENT_SHEETS_SQL}),
+p AS (
+  SELECT CASE WHEN regexp_full_match(win_outcome, '([0-9]+) (run|runs|wicket|wickets)')
+              THEN CASE WHEN win_outcome LIKE '% run%' THEN 'runs' ELSE 'wickets' END END
+           AS margin_type,
+         CASE WHEN regexp_full_match(win_outcome, '([0-9]+) (run|runs|wicket|wickets)')
+              THEN TRY_CAST(regexp_extract(win_outcome, '^([0-9]+)', 1) AS INTEGER) END AS margin
+  FROM cur)
+SELECT margin_type, margin, COUNT(*) AS matches FROM p GROUP BY ALL
+"""
+
+TOSS_ADVANTAGE_SQL = f"""
+WITH cur AS ({CURRENT_SHEETS_SQL})
+SELECT toss_decision, COUNT(*) AS matches,
+       COUNT(CASE WHEN match_won_by = toss_winner THEN 1 END) AS toss_winner_won,
+       COUNT(CASE WHEN match_won_by = toss_winner THEN 1 END) / COUNT(*) AS win_share
+FROM cur WHERE match_won_by IS NOT NULL AND toss_winner IS NOT NULL GROUP BY ALL
+"""
+
+POINTS_TABLE_SQL = f"""
+WITH cur AS ({CURRENT_SHEETS_SQL}),
+s AS (
+  SELECT competition, season, team1 AS team, match_won_by FROM cur
+  UNION ALL SELECT competition, season, team2, match_won_by FROM cur),
+a AS (
+  SELECT competition, season, team, COUNT(*) AS played,
+         COUNT(CASE WHEN match_won_by = team THEN 1 END) AS won,
+         COUNT(CASE WHEN match_won_by IS NULL THEN 1 END) AS no_result
+  FROM s GROUP BY ALL)
+SELECT competition, season, team, played, won, played - won - no_result AS lost, no_result,
+       2 * won + no_result AS points
+FROM a ORDER BY competition, season, points DESC, won DESC, team
+"""
+
+HEAD_TO_HEAD_SQL = f"""
+WITH cur AS ({CURRENT_SHEETS_SQL}),
+p AS (
+  SELECT least(team1, team2) AS team_a, greatest(team1, team2) AS team_b, match_won_by
+  FROM cur WHERE team1 <> team2)
+SELECT team_a, team_b, COUNT(*) AS matches,
+       COUNT(CASE WHEN match_won_by = team_a THEN 1 END) AS team_a_wins,
+       COUNT(CASE WHEN match_won_by = team_b THEN 1 END) AS team_b_wins,
+       COUNT(CASE WHEN match_won_by IS NULL THEN 1 END) AS no_result
+FROM p GROUP BY ALL
+"""
+
+VENUE_SCORING_SQL = """
+WITH t AS (
+  SELECT venue, match_id, innings, SUM(runs_total) AS total FROM deliveries
+  WHERE match_id IS NOT NULL AND innings IN (1, 2) GROUP BY ALL)
+SELECT venue, COUNT(DISTINCT match_id) AS matches,
+       AVG(CASE WHEN innings = 1 THEN total END) AS avg_first,
+       AVG(CASE WHEN innings = 2 THEN total END) AS avg_second,
+       CAST(MAX(CASE WHEN innings = 1 THEN total END) AS BIGINT) AS max_first
+FROM t GROUP BY venue
+"""
+
+PLAYER_OF_MATCH_AWARDS_SQL = f"""
+WITH cur AS ({CURRENT_SHEETS_SQL})
+SELECT player_of_match, COUNT(*) AS awards, MAX(match_date) AS last_award
+FROM cur WHERE player_of_match IS NOT NULL GROUP BY ALL
+ORDER BY awards DESC, player_of_match
+"""
+
+HOME_ADVANTAGE_SQL = f"""
+WITH cur AS ({CURRENT_SHEETS_SQL}),
+s AS (
+  SELECT venue, match_won_by, team1 AS team FROM cur WHERE match_won_by IS NOT NULL
+  UNION ALL SELECT venue, match_won_by, team2 FROM cur WHERE match_won_by IS NOT NULL),
+j AS (
+  SELECT s.*, coalesce(s.venue = t.home_venue, false) AS home
+  FROM s LEFT JOIN teams t ON t.team_name = s.team)
+SELECT team, COUNT(CASE WHEN home THEN 1 END) AS home_played,
+       COUNT(CASE WHEN home AND match_won_by = team THEN 1 END) AS home_won,
+       COUNT(CASE WHEN NOT home THEN 1 END) AS away_played,
+       COUNT(CASE WHEN NOT home AND match_won_by = team THEN 1 END) AS away_won
+FROM j GROUP BY team
+"""
+
+TOSS_DECISION_TREND_SQL = f"""
+WITH cur AS ({CURRENT_SHEETS_SQL})
+SELECT year, toss_decision, COUNT(*) AS matches,
+       COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY year) AS share
+FROM cur GROUP BY year, toss_decision ORDER BY year NULLS FIRST, toss_decision NULLS FIRST
+"""
+
+MATCH_RECONCILIATION_SQL = f"""
+WITH cur AS ({CURRENT_SHEETS_SQL}),
+dm AS (
+  SELECT match_id, COUNT(*) AS delivery_rows FROM deliveries WHERE match_id IS NOT NULL
+  GROUP BY ALL),
+mm AS (
+  SELECT DISTINCT d.match_id FROM deliveries d JOIN cur c ON c.match_id = d.match_id
+  WHERE d.toss_decision IS NOT NULL AND d.toss_decision IS DISTINCT FROM c.toss_decision),
+ids AS (SELECT match_id FROM cur UNION SELECT match_id FROM dm),
+r AS (
+  SELECT i.match_id, c.match_id IS NOT NULL AS in_sheets,
+         coalesce(dm.delivery_rows, 0) AS delivery_rows,
+         (c.match_id IS NOT NULL AND mm.match_id IS NOT NULL) AS toss_mismatch
+  FROM ids i LEFT JOIN cur c ON c.match_id = i.match_id
+  LEFT JOIN dm ON dm.match_id = i.match_id LEFT JOIN mm ON mm.match_id = i.match_id)
+SELECT * FROM r WHERE NOT in_sheets OR delivery_rows = 0 OR toss_mismatch
+"""

@@ -294,3 +294,162 @@ def rolling_form(innings: DataFrame, d: DataFrame) -> DataFrame:
         F.sum("runs").over(last5).alias("runs_last5"),
         F.avg("runs").over(last5).alias("avg_last5"),
     )
+
+
+# Reference SQL over views named ``deliveries`` and ``players``, run on DuckDB
+# by the tests. ``_modal`` picks the most used name per key, ties to the smallest.
+def _modal(name: str, keys: str, where: str) -> str:
+    return f"""
+  SELECT {keys}, {name} FROM (
+    SELECT {keys}, {name}, COUNT(*) AS n FROM deliveries
+    WHERE {where} AND {name} IS NOT NULL GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY n DESC, {name}) = 1"""
+
+
+BATTER_SEASON_STATS_SQL = f"""
+WITH b AS (
+  SELECT batter_id, year, COUNT(DISTINCT CASE WHEN match_id IS NOT NULL AND innings IS NOT NULL
+                                     THEN (match_id, innings) END) AS innings,
+         CAST(SUM(runs_batter) AS BIGINT) AS runs, CAST(SUM(valid_ball) AS BIGINT) AS balls,
+         COUNT(CASE WHEN runs_batter = 4 THEN 1 END) AS fours,
+         COUNT(CASE WHEN runs_batter = 6 THEN 1 END) AS sixes
+  FROM deliveries WHERE batter_id IS NOT NULL GROUP BY ALL),
+n AS ({_modal("batter", "batter_id, year", "batter_id IS NOT NULL")}),
+o AS (
+  SELECT player_out_id, year, COUNT(*) AS dismissals FROM deliveries
+  WHERE wicket_kind IS NOT NULL AND player_out_id IS NOT NULL GROUP BY ALL)
+SELECT b.batter_id, b.year, n.batter, b.innings, b.runs, b.balls, b.fours, b.sixes,
+       coalesce(o.dismissals, 0) AS dismissals,
+       CAST(b.runs AS DOUBLE) / NULLIF(b.balls, 0) * 100 AS strike_rate
+FROM b
+LEFT JOIN n ON n.batter_id = b.batter_id AND n.year IS NOT DISTINCT FROM b.year
+LEFT JOIN o ON o.player_out_id = b.batter_id AND o.year IS NOT DISTINCT FROM b.year
+"""
+
+BOWLER_SEASON_STATS_SQL = f"""
+WITH b AS (
+  SELECT bowler_id, year, CAST(SUM(valid_ball) AS BIGINT) AS balls,
+         CAST(SUM(runs_bowler) AS BIGINT) AS runs_conceded,
+         COUNT(CASE WHEN wicket_kind IS NOT NULL THEN 1 END) AS wickets,
+         COUNT(CASE WHEN valid_ball = 1 AND runs_bowler = 0 THEN 1 END) AS dot_balls
+  FROM deliveries WHERE bowler_id IS NOT NULL GROUP BY ALL),
+n AS ({_modal("bowler", "bowler_id, year", "bowler_id IS NOT NULL")})
+SELECT b.bowler_id, b.year, n.bowler, b.balls, b.runs_conceded, b.wickets, b.dot_balls,
+       CAST(b.runs_conceded AS DOUBLE) / NULLIF(CAST(b.balls AS DOUBLE) / 6, 0) AS economy
+FROM b LEFT JOIN n ON n.bowler_id = b.bowler_id AND n.year IS NOT DISTINCT FROM b.year
+"""
+
+BATTER_BOWLER_MATCHUPS_SQL = """
+SELECT batter_id, bowler_id, CAST(SUM(valid_ball) AS BIGINT) AS balls,
+       CAST(SUM(runs_batter) AS BIGINT) AS runs,
+       COUNT(CASE WHEN wicket_kind IS NOT NULL AND player_out_id = batter_id THEN 1 END)
+         AS dismissals,
+       COUNT(CASE WHEN runs_batter = 4 THEN 1 END) AS fours,
+       COUNT(CASE WHEN runs_batter = 6 THEN 1 END) AS sixes
+FROM deliveries WHERE batter_id IS NOT NULL AND bowler_id IS NOT NULL GROUP BY ALL
+"""
+
+_KEYS3 = "match_id IS NOT NULL AND innings IS NOT NULL AND batter_id IS NOT NULL"
+
+BATTING_INNINGS_SQL = f"""
+WITH l AS (
+  SELECT match_id, innings, batter_id, CAST(SUM(runs_batter) AS BIGINT) AS runs,
+         CAST(SUM(valid_ball) AS BIGINT) AS balls,
+         COUNT(CASE WHEN runs_batter = 4 THEN 1 END) AS fours,
+         COUNT(CASE WHEN runs_batter = 6 THEN 1 END) AS sixes
+  FROM deliveries WHERE {_KEYS3} GROUP BY ALL),
+n AS ({_modal("batter", "match_id, innings, batter_id", _KEYS3)}),
+o AS (
+  SELECT DISTINCT match_id, innings, player_out_id FROM deliveries
+  WHERE wicket_kind IS NOT NULL AND player_out_id IS NOT NULL)
+SELECT l.match_id, l.innings, l.batter_id, n.batter, l.runs, l.balls, l.fours, l.sixes,
+       o.player_out_id IS NOT NULL AS out
+FROM l
+LEFT JOIN n USING (match_id, innings, batter_id)
+LEFT JOIN o ON o.match_id = l.match_id AND o.innings = l.innings AND o.player_out_id = l.batter_id
+"""
+
+BATTING_MILESTONES_SQL = f"""
+WITH bi AS ({BATTING_INNINGS_SQL})
+SELECT batter_id, COUNT(*) AS innings, COUNT(CASE WHEN NOT out THEN 1 END) AS not_outs,
+       COUNT(CASE WHEN runs BETWEEN 50 AND 99 THEN 1 END) AS fifties,
+       COUNT(CASE WHEN runs >= 100 THEN 1 END) AS hundreds, MAX(runs) AS highest
+FROM bi GROUP BY batter_id
+"""
+
+HIGHEST_INNINGS_SQL = f"""
+WITH bi AS ({BATTING_INNINGS_SQL})
+SELECT match_id, innings, batter_id, batter, runs, balls FROM bi
+ORDER BY runs DESC NULLS LAST, balls ASC NULLS LAST, match_id, innings, batter_id
+LIMIT 50
+"""
+
+_BKEYS3 = "match_id IS NOT NULL AND innings IS NOT NULL AND bowler_id IS NOT NULL"
+
+BEST_BOWLING_FIGURES_SQL = f"""
+WITH f AS (
+  SELECT match_id, innings, bowler_id,
+         COUNT(CASE WHEN wicket_kind IS NOT NULL THEN 1 END) AS wickets,
+         CAST(SUM(runs_bowler) AS BIGINT) AS runs_conceded, CAST(SUM(valid_ball) AS BIGINT) AS balls
+  FROM deliveries WHERE {_BKEYS3} GROUP BY ALL),
+n AS ({_modal("bowler", "match_id, innings, bowler_id", _BKEYS3)})
+SELECT f.match_id, f.innings, f.bowler_id, n.bowler, f.wickets, f.runs_conceded, f.balls
+FROM f LEFT JOIN n USING (match_id, innings, bowler_id)
+ORDER BY wickets DESC, runs_conceded ASC NULLS LAST, match_id, innings, bowler_id
+LIMIT 50
+"""
+
+PLAYER_CAREERS_SQL = """
+WITH m AS (
+  SELECT pid, COUNT(DISTINCT match_id) AS matches FROM (
+    SELECT batter_id AS pid, match_id FROM deliveries
+    UNION ALL SELECT non_striker_id, match_id FROM deliveries
+    UNION ALL SELECT bowler_id, match_id FROM deliveries)
+  WHERE pid IS NOT NULL GROUP BY pid),
+b AS (SELECT batter_id AS pid, SUM(runs_batter) AS runs, SUM(valid_ball) AS balls
+      FROM deliveries WHERE batter_id IS NOT NULL GROUP BY 1),
+w AS (SELECT bowler_id AS pid, COUNT(CASE WHEN wicket_kind IS NOT NULL THEN 1 END) AS wickets,
+             SUM(runs_bowler) AS runs_conceded
+      FROM deliveries WHERE bowler_id IS NOT NULL GROUP BY 1)
+SELECT p.player_id, p.known_as, p.country, coalesce(m.matches, 0) AS matches,
+       CAST(coalesce(b.runs, 0) AS BIGINT) AS runs, CAST(coalesce(b.balls, 0) AS BIGINT) AS balls,
+       coalesce(w.wickets, 0) AS wickets,
+       CAST(coalesce(w.runs_conceded, 0) AS BIGINT) AS runs_conceded
+FROM players p LEFT JOIN m ON m.pid = p.player_id LEFT JOIN b ON b.pid = p.player_id
+LEFT JOIN w ON w.pid = p.player_id
+"""
+
+COUNTRY_LEADERBOARD_SQL = """
+WITH b AS (SELECT batter_id AS pid, SUM(runs_batter) AS runs FROM deliveries GROUP BY 1),
+w AS (SELECT bowler_id AS pid, COUNT(*) AS wickets FROM deliveries
+      WHERE wicket_kind IS NOT NULL GROUP BY 1)
+SELECT p.country, COUNT(*) AS players, CAST(coalesce(SUM(b.runs), 0) AS BIGINT) AS runs,
+       CAST(coalesce(SUM(w.wickets), 0) AS BIGINT) AS wickets
+FROM players p LEFT JOIN b ON b.pid = p.player_id LEFT JOIN w ON w.pid = p.player_id
+GROUP BY p.country ORDER BY runs DESC, country NULLS FIRST
+"""
+
+BATTER_RANK_BY_SEASON_SQL = f"""
+WITH r AS (
+  SELECT year, batter_id, CAST(SUM(runs_batter) AS BIGINT) AS runs FROM deliveries
+  WHERE batter_id IS NOT NULL GROUP BY ALL),
+n AS ({_modal("batter", "year, batter_id", "batter_id IS NOT NULL")}),
+k AS (
+  SELECT r.year, CAST(row_number() OVER (PARTITION BY r.year
+                                          ORDER BY runs DESC NULLS LAST, r.batter_id) AS INTEGER)
+           AS rank, r.batter_id, n.batter, r.runs
+  FROM r LEFT JOIN n ON n.batter_id = r.batter_id AND n.year IS NOT DISTINCT FROM r.year)
+SELECT * FROM k WHERE rank <= 10
+"""
+
+ROLLING_FORM_SQL = f"""
+WITH bi AS ({BATTING_INNINGS_SQL}),
+md AS (SELECT match_id, MIN(match_date) AS match_date FROM deliveries GROUP BY 1),
+j AS (SELECT bi.*, md.match_date FROM bi LEFT JOIN md USING (match_id))
+SELECT batter_id, match_id, innings, match_date,
+       CAST(row_number() OVER w AS INTEGER) AS innings_no, runs,
+       CAST(SUM(runs) OVER (w ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS BIGINT) AS runs_last5,
+       AVG(runs) OVER (w ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS avg_last5
+FROM j
+WINDOW w AS (PARTITION BY batter_id ORDER BY match_date NULLS FIRST, match_id, innings)
+"""

@@ -164,3 +164,72 @@ def player_name_variants(d: DataFrame) -> DataFrame:
     )
     spellings = F.count(F.lit(1)).over(Window.partitionBy("player_id"))
     return named.withColumn("_n", spellings).where(F.col("_n") >= 2).drop("_n")
+
+
+# Reference SQL over a view named ``deliveries``, run on DuckDB by the tests.
+_LATE_US = "(epoch_us(ingested_at) - epoch_us(ball_ts)) > CAST(21600000000 AS BIGINT)"
+
+DELIVERY_QUALITY_CHECKS_SQL = f"""
+WITH c AS (
+  SELECT
+    COUNT(CASE WHEN match_id IS NULL OR innings IS NULL OR over IS NULL OR ball IS NULL
+               THEN 1 END) AS null_key,
+    COUNT(CASE WHEN over IS NOT NULL AND (over < 0 OR over > 19) THEN 1 END) AS bad_over,
+    COUNT(CASE WHEN valid_ball IS NULL OR valid_ball NOT IN (0, 1) THEN 1 END) AS bad_valid_ball,
+    COUNT(CASE WHEN runs_total IS NULL OR runs_batter IS NULL OR runs_extras IS NULL
+                    OR runs_total <> runs_batter + runs_extras THEN 1 END) AS bad_total,
+    COUNT(CASE WHEN runs_bowler IS NULL OR runs_bowler < 0
+                    OR coalesce(runs_bowler > runs_total, false) THEN 1 END) AS bad_bowler_runs,
+    COUNT(CASE WHEN wicket_kind IS NOT NULL AND player_out IS NULL THEN 1 END)
+      AS wicket_without_player,
+    COUNT(CASE WHEN {_LATE_US} THEN 1 END) AS late_arrival,
+    COUNT(CASE WHEN ingested_at < ball_ts THEN 1 END) AS early_arrival
+  FROM deliveries)
+SELECT 'null_key' AS rule, null_key AS violations FROM c
+UNION ALL SELECT 'bad_over', bad_over FROM c
+UNION ALL SELECT 'bad_valid_ball', bad_valid_ball FROM c
+UNION ALL SELECT 'bad_total', bad_total FROM c
+UNION ALL SELECT 'bad_bowler_runs', bad_bowler_runs FROM c
+UNION ALL SELECT 'wicket_without_player', wicket_without_player FROM c
+UNION ALL SELECT 'late_arrival', late_arrival FROM c
+UNION ALL SELECT 'early_arrival', early_arrival FROM c
+"""
+
+MATCH_CONSISTENCY_SQL = """
+WITH cells AS (
+  SELECT DISTINCT match_id, column_name, value FROM (
+    SELECT match_id, 'competition' AS column_name, competition AS value FROM deliveries
+    UNION ALL SELECT match_id, 'year', CAST(year AS VARCHAR) FROM deliveries
+    UNION ALL SELECT match_id, 'toss_winner', toss_winner FROM deliveries
+    UNION ALL SELECT match_id, 'toss_decision', toss_decision FROM deliveries
+    UNION ALL SELECT match_id, 'match_won_by', match_won_by FROM deliveries
+    UNION ALL SELECT match_id, 'win_outcome', win_outcome FROM deliveries
+    UNION ALL SELECT match_id, 'venue', venue FROM deliveries
+    UNION ALL SELECT match_id, 'city', city FROM deliveries)
+  WHERE match_id IS NOT NULL AND value IS NOT NULL)
+SELECT match_id, column_name, COUNT(*) AS distinct_values, list(value ORDER BY value) AS observed
+FROM cells GROUP BY ALL HAVING COUNT(*) > 1
+"""
+
+LATE_DELIVERIES_SQL = f"""
+SELECT competition, year, COUNT(*) AS rows,
+       COUNT(CASE WHEN {_LATE_US} THEN 1 END) AS late_rows,
+       COUNT(CASE WHEN {_LATE_US} THEN 1 END) / COUNT(*) AS late_share,
+       MAX(CAST(floor((epoch_us(ingested_at) - epoch_us(ball_ts)) / 1000000.0) AS BIGINT))
+         AS max_delay_seconds
+FROM deliveries GROUP BY ALL
+"""
+
+PLAYER_NAME_VARIANTS_SQL = """
+WITH p AS (
+  SELECT batter_id AS player_id, batter AS name FROM deliveries
+  UNION ALL SELECT non_striker_id, non_striker FROM deliveries
+  UNION ALL SELECT bowler_id, bowler FROM deliveries
+  UNION ALL SELECT player_out_id, player_out FROM deliveries),
+c AS (
+  SELECT player_id, name, COUNT(*) AS rows FROM p
+  WHERE player_id IS NOT NULL AND name IS NOT NULL GROUP BY ALL)
+SELECT * FROM c QUALIFY COUNT(*) OVER (PARTITION BY player_id) >= 2
+"""
+
+DEDUPE_DELIVERIES_SQL = "SELECT DISTINCT * FROM deliveries"

@@ -149,3 +149,83 @@ def competition_season_stats(d: DataFrame) -> DataFrame:
         .withColumn("runs_per_match", ratio(F.col("runs"), F.col("matches")))
         .orderBy(F.asc_nulls_first("competition"), F.asc_nulls_first("year"))
     )
+
+
+# Reference SQL over views named ``deliveries`` and ``teams``, run on DuckDB by
+# the tests.
+PHASE_RUNS_SQL = """
+WITH p AS (
+  SELECT *, CASE WHEN over <= 5 THEN 'powerplay' WHEN over <= 14 THEN 'middle' ELSE 'death' END
+           AS phase
+  FROM deliveries WHERE over BETWEEN 0 AND 19)
+SELECT batting_team, year, phase, CAST(SUM(runs_batter) AS BIGINT) AS runs,
+       CAST(SUM(valid_ball) AS BIGINT) AS balls,
+       COUNT(CASE WHEN wicket_kind IS NOT NULL THEN 1 END) AS wickets,
+       CAST(SUM(runs_batter) AS DOUBLE) / NULLIF(SUM(valid_ball), 0) * 6 AS run_rate
+FROM p GROUP BY ALL
+"""
+
+FRANCHISE_RUNS_SQL = """
+SELECT t.franchise, CAST(SUM(d.runs_batter) AS BIGINT) AS runs,
+       COUNT(DISTINCT d.match_id) AS matches,
+       coalesce(list_sort(list(DISTINCT d.batting_team) FILTER (WHERE d.batting_team IS NOT NULL)),
+                []) AS names
+FROM deliveries d LEFT JOIN teams t ON t.team_name = d.batting_team
+GROUP BY t.franchise ORDER BY runs DESC NULLS LAST, franchise NULLS FIRST
+"""
+
+TEAM_SEASON_RANK_SQL = """
+WITH r AS (SELECT year, batting_team, CAST(SUM(runs_batter) AS BIGINT) AS runs FROM deliveries
+           GROUP BY ALL)
+SELECT *, CASE WHEN runs IS NOT NULL THEN CAST(rank() OVER (PARTITION BY year
+                                                  ORDER BY runs DESC NULLS LAST) AS INTEGER) END
+         AS rank
+FROM r
+"""
+
+SEASON_GROWTH_SQL = """
+WITH s AS (SELECT year, CAST(SUM(runs_batter) AS BIGINT) AS total_runs FROM deliveries
+           WHERE year IS NOT NULL GROUP BY year),
+l AS (SELECT *, lag(year) OVER (ORDER BY year) AS prev_year,
+             lag(total_runs) OVER (ORDER BY year) AS prev_total_runs FROM s)
+SELECT year, total_runs, prev_year, prev_total_runs, total_runs - prev_total_runs AS change,
+       CAST(total_runs - prev_total_runs AS DOUBLE) / NULLIF(prev_total_runs, 0) * 100
+         AS change_pct
+FROM l ORDER BY year
+"""
+
+OVER_SEASON_MATRIX_SQL = (
+    "SELECT year, "
+    + ", ".join(
+        f"CAST(SUM(CASE WHEN over = {o} THEN runs_batter END) AS BIGINT) AS over_{o}" for o in OVERS
+    )
+    + " FROM deliveries WHERE over BETWEEN 0 AND 19 GROUP BY year ORDER BY year NULLS FIRST"
+)
+
+WICKET_KINDS_BY_SEASON_SQL = """
+SELECT year, wicket_kind, COUNT(*) AS count,
+       COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY year) AS share
+FROM deliveries WHERE wicket_kind IS NOT NULL GROUP BY year, wicket_kind
+"""
+
+RUNS_ROLLUP_SQL = """
+SELECT CASE GROUPING(competition, year, batting_team)
+         WHEN 0 THEN 'team' WHEN 1 THEN 'season' WHEN 3 THEN 'competition' ELSE 'all' END AS level,
+       competition, year, batting_team, COUNT(*) AS rows, CAST(SUM(runs_batter) AS BIGINT) AS runs
+FROM deliveries GROUP BY ROLLUP (competition, year, batting_team)
+"""
+
+EXTRAS_BY_TEAM_SQL = """
+SELECT bowling_team, extra_type, COUNT(*) AS deliveries, CAST(SUM(runs_extras) AS BIGINT) AS runs
+FROM deliveries WHERE extra_type IS NOT NULL GROUP BY ALL
+"""
+
+COMPETITION_SEASON_STATS_SQL = """
+SELECT competition, year, COUNT(DISTINCT match_id) AS matches,
+       CAST(SUM(runs_batter) AS BIGINT) AS runs,
+       COUNT(CASE WHEN wicket_kind IS NOT NULL THEN 1 END) AS wickets,
+       COUNT(CASE WHEN runs_batter = 6 THEN 1 END) AS sixes,
+       COUNT(CASE WHEN runs_batter = 4 THEN 1 END) AS fours,
+       CAST(SUM(runs_batter) AS DOUBLE) / NULLIF(COUNT(DISTINCT match_id), 0) AS runs_per_match
+FROM deliveries GROUP BY ALL ORDER BY competition, year NULLS FIRST
+"""
