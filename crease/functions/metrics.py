@@ -11,15 +11,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def lenient_int(c: Column | str) -> Column:
+def lenient_int(c: Column | str, to: str = "int") -> Column:
     """Read a value as an integer the forgiving way.
 
     Text is parsed as a decimal number and truncated toward zero, so ``'4'``,
     ``'4.0'`` and ``'4.7'`` give 4 and ``'-4.7'`` gives -4. Empty text, ``'NA'``,
-    unreadable text and out-of-range values give NULL instead of an error.
+    unreadable text and values outside the range of ``to`` (``int`` or
+    ``bigint``) give NULL instead of an error. Parsing goes through an exact
+    decimal, so large ``bigint`` keys keep every digit.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return F.trim(col.cast("string")).try_cast("double").try_cast("int")
+    return col.cast("string").try_cast("decimal(38,9)").try_cast(to)
 
 
 def count_where(pred: Column) -> Column:

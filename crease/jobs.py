@@ -9,7 +9,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crease.plans import innings, matches, players, publish, quality, reports, seasons, views
+from crease.plans import (
+    approx,
+    ingest,
+    innings,
+    matches,
+    networks,
+    players,
+    publish,
+    quality,
+    ratings,
+    reports,
+    seasons,
+    stores,
+    views,
+)
 from crease.session import fresh_dir
 from crease.sources import tables
 
@@ -279,3 +293,48 @@ def extras_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def competition_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasons.competition_season_stats(_d(spark, data_dir))
+
+
+# Stored tables.
+def dedupe_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stores.write_clean_deliveries(_d(spark, data_dir), fresh_dir(spark, "clean-deliveries"))
+
+
+def write_delivery_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stores.write_delivery_store(_d(spark, data_dir), fresh_dir(spark, "delivery-store"))
+
+
+def match_sheet_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stores.upsert_match_sheets(spark, fresh_dir(spark, "current-matches"), _mi(spark, data_dir))
+
+
+def ingest_delivery_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.ingest_delivery_feed(
+        spark, tables.delivery_feed(spark, data_dir), fresh_dir(spark, "feed-deliveries")
+    )
+
+
+# Approximate analytics.
+def approx_distinct_batters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_batters(_d(spark, data_dir))
+
+
+def approx_innings_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_innings_quantiles(_d(spark, data_dir))
+
+
+def approx_top_six_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.top_six_hitters(_d(spark, data_dir))
+
+
+# Ratings and player networks.
+def team_elo(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ratings.team_elo(_mi(spark, data_dir))
+
+
+def dismissal_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return networks.dismissal_rank(_d(spark, data_dir))
+
+
+def teammate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return networks.teammate_components(_d(spark, data_dir))
