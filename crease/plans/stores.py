@@ -81,3 +81,16 @@ def upsert_match_sheets(spark: SparkSession, location: str, batch: DataFrame) ->
     table = SnapshotTable(spark, location)
     table.write(merge_sheets(table.read(), batch))
     return table.read()
+
+
+# Reference SQL: the cleaned table is the distinct rows of the input.
+DISTINCT_DELIVERIES_SQL = """
+SELECT DISTINCT * FROM deliveries
+"""
+
+# Reference SQL: rows per (competition, year) partition after one write.
+STORE_PARTITION_ROWS_SQL = """
+SELECT competition, year, count(*) AS rows
+FROM deliveries
+GROUP BY competition, year
+"""
