@@ -31,37 +31,6 @@ def rated_matches(match_info: DataFrame) -> DataFrame:
     )
 
 
-def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold the Elo update over matches that arrive in replay order.
-
-    Only the ratings of the teams seen so far are held, never the matches.
-    """
-    rating: dict[str, float] = {}
-    played: dict[str, int] = {}
-    last: dict[str, object] = {}
-    for b in batches:
-        for t1, t2, won, day in zip(b["team1"], b["team2"], b["team1_won"], b["match_date"]):
-            a = rating.get(t1, ELO_START)
-            c = rating.get(t2, ELO_START)
-            expected = 1.0 / (1.0 + 10.0 ** ((c - a) / ELO_SCALE))
-            change = ELO_K * ((1.0 if won else 0.0) - expected)
-            rating[t1] = a + change
-            rating[t2] = c - change
-            for t in (t1, t2):
-                played[t] = played.get(t, 0) + 1
-                last[t] = day
-    if rating:
-        teams = list(rating)
-        yield pd.DataFrame(
-            {
-                "team": teams,
-                "rating": [rating[t] for t in teams],
-                "rated_matches": [played[t] for t in teams],
-                "last_rated": [last[t] for t in teams],
-            }
-        )
-
-
 def team_elo(match_info: DataFrame) -> DataFrame:
     """Elo rating of every team after all its rated matches.
 
@@ -82,4 +51,35 @@ def team_elo(match_info: DataFrame) -> DataFrame:
         .sortWithinPartitions("component", "match_date", "match_id")
         .select("team1", "team2", "team1_won", "match_date")
     )
+    # Defined here so that Spark ships the fold to the Python workers by value.
+    def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Fold the Elo update over matches that arrive in replay order.
+
+        Only the ratings of the teams seen so far are held, never the matches.
+        """
+        rating: dict[str, float] = {}
+        played: dict[str, int] = {}
+        last: dict[str, object] = {}
+        for b in batches:
+            for t1, t2, won, day in zip(b["team1"], b["team2"], b["team1_won"], b["match_date"]):
+                a = rating.get(t1, ELO_START)
+                c = rating.get(t2, ELO_START)
+                expected = 1.0 / (1.0 + 10.0 ** ((c - a) / ELO_SCALE))
+                change = ELO_K * ((1.0 if won else 0.0) - expected)
+                rating[t1] = a + change
+                rating[t2] = c - change
+                for t in (t1, t2):
+                    played[t] = played.get(t, 0) + 1
+                    last[t] = day
+        if rating:
+            names = list(rating)
+            yield pd.DataFrame(
+                {
+                    "team": names,
+                    "rating": [rating[t] for t in names],
+                    "rated_matches": [played[t] for t in names],
+                    "last_rated": [last[t] for t in names],
+                }
+            )
+
     return ordered.mapInPandas(_replay, ELO_SCHEMA)
