@@ -26,6 +26,8 @@ from crease.plans import (
 )
 from crease.session import fresh_dir
 from crease.sources import tables
+from crease.streaming import feed_files, live, publishing
+from crease.streaming.sources import file_stream
 
 
 def _d(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -338,3 +340,52 @@ def dismissal_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def teammate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.teammate_components(_d(spark, data_dir))
+
+
+# Streaming jobs. Each reads the delivery (or feed) table of the data folder
+# as a file stream, runs until the stream holds nothing new, and returns the
+# table it keeps. Running one again on the same output folder resumes it.
+def _delivery_stream(spark: SparkSession, data_dir: str):
+    return file_stream(spark, data_dir, "deliveries.parquet")
+
+
+def live_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = fresh_dir(spark, "live-scoreboard")
+    live.run_live_scoreboard(_delivery_stream(spark, data_dir), out)
+    return live.read_scoreboard(spark, out)
+
+
+def late_row_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = fresh_dir(spark, "live-scoreboard")
+    live.run_live_scoreboard(_delivery_stream(spark, data_dir), out)
+    return live.read_late_rows(spark, out)
+
+
+def windowed_match_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = fresh_dir(spark, "match-windows")
+    live.run_windowed_match_runs(_delivery_stream(spark, data_dir), out)
+    return live.read_windowed_match_runs(spark, out)
+
+
+def streaming_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = fresh_dir(spark, "live-seasons")
+    live.run_season_stats(_delivery_stream(spark, data_dir), out)
+    return live.read_season_stats(spark, out)
+
+
+def streaming_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = fresh_dir(spark, "stream-dedup")
+    live.run_dedup(_delivery_stream(spark, data_dir), out)
+    return live.read_dedup(spark, out)
+
+
+def feed_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = fresh_dir(spark, "feed-stream")
+    feed_files.run_feed_file_stream(file_stream(spark, data_dir, "delivery_feed.parquet"), out)
+    return feed_files.read_accepted(spark, out)
+
+
+def incremental_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = fresh_dir(spark, "live-reports")
+    publishing.run_incremental_publish(_delivery_stream(spark, data_dir), out)
+    return publishing.current_row_counts(spark, out)
