@@ -6,11 +6,16 @@ import datetime
 import math
 import os
 import tempfile
+import time
 
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+# Spark hands timestamps to Python in the process's local time; compare in UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 TABLES = ("deliveries", "match_info", "delivery_feed", "players", "teams")
 
 
