@@ -14,6 +14,7 @@ from crease.plans import (
     ingest,
     innings,
     matches,
+    models,
     networks,
     players,
     publish,
@@ -389,3 +390,16 @@ def incremental_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_dir(spark, "live-reports")
     publishing.run_incremental_publish(_delivery_stream(spark, data_dir), out)
     return publishing.current_row_counts(spark, out)
+
+
+# Learned models.
+def first_innings_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.first_innings_projection(_d(spark, data_dir))
+
+
+def chase_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.chase_win_probability(_d(spark, data_dir))
+
+
+def player_role_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.player_role_clusters(_d(spark, data_dir), tables.players(spark, data_dir))
