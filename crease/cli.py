@@ -1,7 +1,7 @@
 """Command line: publish the dashboard reports, or count the dashboard's data.
 
-    spark-submit -m crease.cli publish --input deliveries.csv --output reports/
-    spark-submit -m crease.cli dashboard --reports reports/
+    spark-submit --py-files crease.zip crease/cli.py publish --input deliveries.csv --output reports/
+    spark-submit --py-files crease.zip crease/cli.py dashboard --reports reports/
 
 ``publish`` reads a delivery table (CSV with a header, or ``.parquet``),
 writes the thirteen reports under ``--output`` and prints each report's row
