@@ -39,6 +39,10 @@ def _features(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _empty(df: DataFrame) -> bool:
+    return df.limit(1).count() == 0
+
+
 def _category(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(UNKNOWN)).alias(name)
 
@@ -90,6 +94,13 @@ def first_innings_projection(d: DataFrame) -> DataFrame:
     plus one-hot venue and competition, trained on the other matches.
     """
     states = _features(ten_over_states(d))
+    train = states.where(~held_out())
+    if _empty(train):
+        # Nothing to learn from: every held-out projection is unknown.
+        return states.where(held_out()).select(
+            "match_id", "runs_at_10", "wickets_at_10", "actual_total",
+            F.lit(None).cast("double").alias("predicted_total"),
+        )
     model = Pipeline(
         stages=[
             *_encoded(["venue", "competition"]),
@@ -101,7 +112,7 @@ def first_innings_projection(d: DataFrame) -> DataFrame:
                 featuresCol="features", labelCol="actual_total", regParam=0.1, elasticNetParam=0.0
             ),
         ]
-    ).fit(states.where(~held_out()).withColumn("actual_total", F.col("actual_total").cast("double")))
+    ).fit(train.withColumn("actual_total", F.col("actual_total").cast("double")))
     return model.transform(states.where(held_out())).select(
         "match_id",
         "runs_at_10",
@@ -159,6 +170,13 @@ def chase_win_probability(d: DataFrame) -> DataFrame:
             F.col("runs_needed") * 6.0 / F.greatest(F.col("balls_left"), F.lit(1)).cast("double"),
         )
     )
+    train = states.where(~held_out())
+    if _empty(train):
+        # Nothing to learn from: every held-out probability is unknown.
+        return states.where(held_out()).select(
+            "match_id", "over", "runs_needed", "wickets_left", "balls_left", "chaser_won",
+            F.lit(None).cast("double").alias("win_probability"),
+        )
     model = Pipeline(
         stages=[
             VectorAssembler(
@@ -167,7 +185,7 @@ def chase_win_probability(d: DataFrame) -> DataFrame:
             ),
             LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01),
         ]
-    ).fit(states.where(~held_out()).withColumn("label", F.col("chaser_won").cast("double")))
+    ).fit(train.withColumn("label", F.col("chaser_won").cast("double")))
     return model.transform(states.where(held_out())).select(
         "match_id",
         "over",
@@ -183,6 +201,12 @@ def chase_win_probability(d: DataFrame) -> DataFrame:
 # Words in a bowling style that mark a spinner.
 SPIN_WORDS = ("spin", "break", "googly", "orthodox", "slow")
 
+ROLE_SCHEMA = (
+    "player_id bigint, known_as string, cluster int, role string, bat_runs bigint, "
+    "bat_balls bigint, bat_strike_rate double, entry_position double, bowl_balls bigint, "
+    "economy double, spinner boolean"
+)
+
 PROFILE_FEATURES = (
     "bat_balls",
     "bat_strike_rate",
@@ -291,6 +315,8 @@ def player_role_clusters(d: DataFrame, players: DataFrame, k: int = 6) -> DataFr
     named by :func:`name_role`; only those few centre rows reach the driver.
     """
     profiles = _features(player_profiles(d, players))
+    if _empty(profiles):
+        return d.sparkSession.createDataFrame([], ROLE_SCHEMA)
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(PROFILE_FEATURES), outputCol="raw"),
