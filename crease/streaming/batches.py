@@ -94,18 +94,27 @@ def publish_version(df: DataFrame, location: str, table: str, version: int) -> N
     ).parquet(f"{base}/_manifest")
 
 
-def latest_version(spark: SparkSession, location: str, table: str) -> int | None:
-    """The newest version of ``table`` named in the manifest, if any."""
+def latest_version(
+    spark: SparkSession, location: str, table: str, before: int | None = None
+) -> int | None:
+    """The newest version of ``table`` named in the manifest (older than ``before``), if any."""
     try:
         manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{location.rstrip('/')}/_manifest")
     except AnalysisException as exc:
         if missing_path(exc):
             return None
         raise
-    row = manifest.where(F.col("table") == F.lit(table)).agg(F.max("version")).first()
+    named = manifest.where(F.col("table") == F.lit(table))
+    if before is not None:
+        named = named.where(F.col("version") < F.lit(before))
+    row = named.agg(F.max("version")).first()
     return None if row is None or row[0] is None else int(row[0])
 
 
+def read_version(spark: SparkSession, location: str, table: str, version: int, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(f"{location.rstrip('/')}/{table}/v={version}")
+
+
 def read_published(
     spark: SparkSession, location: str, table: str, schema: T.StructType
 ) -> DataFrame:

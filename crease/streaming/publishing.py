@@ -1,11 +1,13 @@
 """Keep the thirteen dashboard reports current while delivery rows arrive.
 
-Each micro-batch of arriving rows is first stored, narrowed to the columns the
-reports read, in its own ``batch_id`` folder of the received table; then every
-report is rebuilt over the received rows of this and all earlier batches and
-published as a new version (see :mod:`crease.streaming.batches`). A replayed
-batch rewrites the same folder and the same versions, so a row counts exactly
-as often as it arrived, and readers only ever see whole versions.
+Each micro-batch is reduced to partial aggregates, which are merged into the
+report states of :mod:`crease.streaming.report_state`; the new states and then
+every report are published as new versions (see
+:mod:`crease.streaming.batches`). Batch ``N`` always starts from the states
+of the newest version before ``N``, so a replayed batch rebuilds exactly the
+same versions: a row counts exactly as often as it arrived, and readers only
+ever see whole versions of a report. Work per batch is bounded by the batch
+and the states (matches and players), not by all rows received so far.
 """
 
 from __future__ import annotations
@@ -15,12 +17,21 @@ from functools import reduce
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from crease.plans.publish import check_report_input
-from crease.plans.reports import REPORTS
 from crease.schema import REPORT_INPUT_COLUMNS, REPORT_SCHEMAS
-from crease.streaming.batches import publish_version, read_batches, read_published, run_to_end, write_batch
+from crease.streaming.batches import (
+    latest_version,
+    publish_version,
+    read_published,
+    read_version,
+    run_to_end,
+)
+from crease.streaming.report_state import batch_partials, merge_state, reports_from_states
+
+
+def _state_table(name: str) -> str:
+    return f"_state_{name}"
 
 
 def run_incremental_publish(stream: DataFrame, location: str) -> None:
@@ -28,18 +39,22 @@ def run_incremental_publish(stream: DataFrame, location: str) -> None:
     check_report_input(stream)
     base = location.rstrip("/")
     spark = stream.sparkSession
-    narrow_schema = T.StructType([stream.schema[c] for c in REPORT_INPUT_COLUMNS])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(*REPORT_INPUT_COLUMNS), f"{base}/received", batch_id)
-        received = read_batches(spark, f"{base}/received", narrow_schema, upto=batch_id).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        states = {}
         try:
-            for name, build in REPORTS.items():
-                publish_version(build(received), base, name, batch_id)
+            for name, part in batch_partials(rows).items():
+                table = _state_table(name)
+                before = latest_version(spark, base, table, before=batch_id)
+                if before is not None:
+                    part = read_version(spark, base, table, before, part.schema).unionByName(part)
+                publish_version(merge_state(name, part), base, table, batch_id)
+                states[name] = read_version(spark, base, table, batch_id, part.schema)
         finally:
-            received.unpersist()
+            rows.unpersist()
+        for name, report in reports_from_states(states).items():
+            publish_version(report, base, name, batch_id)
 
     run_to_end(stream.select(*REPORT_INPUT_COLUMNS), handle, f"{base}/_checkpoint")
 
@@ -55,6 +70,6 @@ def current_row_counts(spark: SparkSession, location: str) -> DataFrame:
         read_current_report(spark, location, name)
         .agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("report"), "row_count")
-        for name in REPORTS
+        for name in REPORT_SCHEMAS
     ]
     return reduce(DataFrame.unionAll, parts)

@@ -1,0 +1,135 @@
+"""The thirteen dashboard reports kept as small mergeable states.
+
+Every report is a function of a few grouped partial aggregates of the
+deliveries: per match, per season and match, per team, season and match, per
+batter, per bowler, per over and per dismissal kind. A batch of new rows is
+reduced to those partials, and a state is brought up to date by adding the
+batch's partials to it and grouping again (sums add, minimums take the
+smaller). The states grow with matches and players, not with deliveries, so
+updating them costs the batch plus the states, never a pass over all rows.
+
+Reports whose measures are sums are computed by the batch report functions
+themselves over the states: a sum over partial sums equals the sum over the
+rows, and the states keep the column names of the deliveries. Reports that
+count rows are finished from the counted columns with the same rules.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from crease.functions import count_where, economy, half_up, python_round_1
+from crease.plans import reports
+from crease.streaming.live import season_parts, season_table
+
+
+def _wicket() -> Column:
+    return F.col("wicket_kind").isNotNull()
+
+
+# Keys of each state and how each of its measures merges.
+STATE_KEYS: dict[str, tuple[str, ...]] = {
+    "match": ("match_id",),
+    "season_match": ("year", "match_id"),
+    "team_match": ("batting_team", "year", "match_id"),
+    "batter": ("batter",),
+    "bowler": ("bowler",),
+    "over": ("over",),
+    "kind": ("wicket_kind",),
+}
+STATE_MERGE: dict[str, dict[str, str]] = {
+    "match": {
+        "win_outcome": "min",
+        "toss_decision": "min",
+        "match_total": "sum",
+        "runs": "sum",
+        "balls": "sum",
+        "wickets": "sum",
+    },
+    "season_match": {"runs": "sum", "wickets": "sum", "sixes": "sum", "fours": "sum"},
+    "team_match": {"runs_batter": "sum"},
+    "batter": {"runs_batter": "sum", "valid_ball": "sum"},
+    "bowler": {"wickets": "sum", "runs_given": "sum", "balls": "sum"},
+    "over": {"runs_batter": "sum", "wickets": "sum"},
+    "kind": {"count": "sum"},
+}
+
+
+def batch_partials(d: DataFrame) -> dict[str, DataFrame]:
+    """Each state's partial aggregates of some delivery rows."""
+    runs = F.sum("runs_batter").cast("bigint")
+    return {
+        "match": d.groupBy("match_id").agg(
+            F.min("win_outcome").alias("win_outcome"),
+            F.min("toss_decision").alias("toss_decision"),
+            F.sum("runs_total").cast("bigint").alias("match_total"),
+            runs.alias("runs"),
+            F.sum("valid_ball").cast("bigint").alias("balls"),
+            count_where(_wicket()).alias("wickets"),
+        ),
+        "season_match": season_parts(d),
+        "team_match": d.groupBy("batting_team", "year", "match_id").agg(runs.alias("runs_batter")),
+        "batter": d.groupBy("batter").agg(
+            runs.alias("runs_batter"), F.sum("valid_ball").cast("bigint").alias("valid_ball")
+        ),
+        "bowler": d.groupBy("bowler").agg(
+            count_where(_wicket()).alias("wickets"),
+            F.sum("runs_bowler").cast("bigint").alias("runs_given"),
+            F.sum("valid_ball").cast("bigint").alias("balls"),
+        ),
+        "over": d.groupBy("over").agg(runs.alias("runs_batter"), count_where(_wicket()).alias("wickets")),
+        "kind": d.where(_wicket()).groupBy("wicket_kind").agg(F.count(F.lit(1)).alias("count")),
+    }
+
+
+def merge_state(name: str, rows: DataFrame) -> DataFrame:
+    """Group a union of a state and partials back to one row per key."""
+    aggs = [
+        (F.min(c) if how == "min" else F.sum(c)).cast(rows.schema[c].dataType).alias(c)
+        for c, how in STATE_MERGE[name].items()
+    ]
+    return rows.groupBy(*STATE_KEYS[name]).agg(*aggs)
+
+
+def reports_from_states(s: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The thirteen reports, with their published columns, from up-to-date states."""
+    bowlers = (
+        s["bowler"]
+        .where(F.col("balls") >= F.lit(60))
+        .withColumn("Economy", half_up(economy(F.col("runs_given"), F.col("balls")), 2))
+        .orderBy(F.desc_nulls_last("wickets"), F.asc_nulls_first("bowler"))
+        .limit(50)
+    )
+    season = s["season_match"]
+    m = s["match"]
+    summary = m.agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.coalesce(F.sum("runs"), F.lit(0)).cast("bigint").alias("runs"),
+        F.coalesce(F.sum("balls"), F.lit(0)).cast("bigint").alias("balls"),
+        F.coalesce(F.sum("wickets"), F.lit(0)).cast("bigint").alias("wickets"),
+        F.coalesce(python_round_1(F.avg("match_total")), F.lit(0.0)).alias("avg_score"),
+    )
+    return {
+        "season_runs": reports.season_runs(season.withColumnRenamed("runs", "runs_batter")),
+        "wicket_kinds": s["kind"].select("wicket_kind", "count"),
+        "match_results": reports.match_results(m),
+        "toss_decisions": reports.toss_decisions(m),
+        "top_batters": reports.top_batters(s["batter"]),
+        "runs_by_over": reports.runs_by_over(s["over"]),
+        "top_bowlers": bowlers.select("bowler", "wickets", "runs_given", "balls", "Economy"),
+        "wickets_by_over": s["over"]
+        .where(F.col("wickets") > 0)
+        .select("over", F.col("wickets").alias("wicket_kind"))
+        .orderBy(F.asc_nulls_first("over")),
+        "team_runs": reports.team_runs(s["team_match"]),
+        "team_trends": reports.team_trends(s["team_match"]),
+        "season_stats": season_table(season).orderBy(F.asc_nulls_first("year")),
+        "sixes_fours": season.groupBy("year")
+        .agg(
+            F.coalesce(F.sum("sixes"), F.lit(0)).cast("bigint").alias("sixes"),
+            F.coalesce(F.sum("fours"), F.lit(0)).cast("bigint").alias("fours"),
+        )
+        .orderBy(F.asc_nulls_first("year")),
+        "summary_metrics": summary,
+    }
