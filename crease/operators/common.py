@@ -6,14 +6,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
-    """For every ``key``, the whole row with the highest ``order_col``.
+def latest_per_key(df: DataFrame, key: str, order_col: str, columns=None) -> DataFrame:
+    """For every ``key``, the row with the highest ``order_col``.
 
     Expressed as ``max_by`` over a struct of the row, an aggregate Spark runs
     partially before the shuffle, so a key with many versions costs one row
-    per task rather than a sort of all its versions.
+    per task rather than a sort of all its versions. With ``columns`` only
+    those (plus the key and the order column) enter the struct, so the scan
+    reads only them; Spark does not prune fields inside the struct by itself.
     """
-    cols = df.columns
+    if columns is None:
+        cols = df.columns
+    else:
+        cols = list(dict.fromkeys([key, order_col, *columns]))
     return (
         df.groupBy(key)
         .agg(F.max_by(F.struct(*cols), F.col(order_col)).alias("_row"))

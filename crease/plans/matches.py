@@ -32,7 +32,7 @@ MARGIN_PATTERN = r"^([0-9]+) (run|runs|wicket|wickets)$"
 
 def win_margins(match_info: DataFrame) -> DataFrame:
     """Matches per parsed winning margin ``(margin_type, margin)``."""
-    cur = current_sheets(match_info)
+    cur = current_sheets(match_info, "win_outcome")
     unit = F.regexp_extract("win_outcome", MARGIN_PATTERN, 2)
     parsed = F.coalesce(F.col("win_outcome").rlike(MARGIN_PATTERN), F.lit(False))
     return (
@@ -49,7 +49,7 @@ def win_margins(match_info: DataFrame) -> DataFrame:
 
 def toss_advantage(match_info: DataFrame) -> DataFrame:
     """How often the toss winner wins, per toss decision."""
-    cur = current_sheets(match_info).where(
+    cur = current_sheets(match_info, "match_won_by", "toss_winner", "toss_decision").where(
         F.col("match_won_by").isNotNull() & F.col("toss_winner").isNotNull()
     )
     return (
@@ -64,7 +64,7 @@ def toss_advantage(match_info: DataFrame) -> DataFrame:
 
 def points_table(match_info: DataFrame) -> DataFrame:
     """League standings per competition and season: two points a win, one a no result."""
-    cur = current_sheets(match_info)
+    cur = current_sheets(match_info, "competition", "season", "match_won_by", "team1", "team2")
     sides = cur.select("competition", "season", "match_won_by", two_sides("team1", "team2").alias("team"))
     return (
         sides.groupBy("competition", "season", "team")
@@ -88,7 +88,9 @@ def points_table(match_info: DataFrame) -> DataFrame:
 
 def head_to_head(match_info: DataFrame) -> DataFrame:
     """Wins between every pair of teams that have met."""
-    cur = current_sheets(match_info).where(F.col("team1") != F.col("team2"))
+    cur = current_sheets(match_info, "team1", "team2", "match_won_by").where(
+        F.col("team1") != F.col("team2")
+    )
     return (
         cur.select(
             F.least("team1", "team2").alias("team_a"),
@@ -130,7 +132,7 @@ def venue_scoring(d: DataFrame) -> DataFrame:
 def player_of_match_awards(match_info: DataFrame) -> DataFrame:
     """Player-of-the-match awards per name, with the date of the latest one."""
     return (
-        current_sheets(match_info)
+        current_sheets(match_info, "player_of_match", "match_date")
         .where(F.col("player_of_match").isNotNull())
         .groupBy("player_of_match")
         .agg(F.count(F.lit(1)).alias("awards"), F.max("match_date").alias("last_award"))
@@ -140,7 +142,9 @@ def player_of_match_awards(match_info: DataFrame) -> DataFrame:
 
 def home_advantage(match_info: DataFrame, teams: DataFrame) -> DataFrame:
     """Home and away win rates of every team; home is the team register's home venue."""
-    cur = current_sheets(match_info).where(F.col("match_won_by").isNotNull())
+    cur = current_sheets(match_info, "venue", "match_won_by", "team1", "team2").where(
+        F.col("match_won_by").isNotNull()
+    )
     sides = cur.select("venue", "match_won_by", two_sides("team1", "team2").alias("team"))
     homes = teams.select(F.col("team_name").alias("team"), "home_venue")
     joined = sides.join(homes, "team", "left")
@@ -157,7 +161,7 @@ def home_advantage(match_info: DataFrame, teams: DataFrame) -> DataFrame:
 def toss_decision_trend(match_info: DataFrame) -> DataFrame:
     """Share of bat and field decisions per season."""
     return (
-        current_sheets(match_info)
+        current_sheets(match_info, "year", "toss_decision")
         .groupBy("year", "toss_decision")
         .agg(F.count(F.lit(1)).alias("matches"))
         .withColumn("share", share_within("matches", "year"))
@@ -172,7 +176,7 @@ def match_reconciliation(match_info: DataFrame, d: DataFrame) -> DataFrame:
     and largest toss decision) before the full outer join with the sheets, so
     the join works on two match-grain tables.
     """
-    sheets = current_sheets(match_info).select(
+    sheets = current_sheets(match_info, "toss_decision").select(
         "match_id", F.col("toss_decision").alias("sheet_toss"), F.lit(True).alias("has_sheet")
     )
     per_match = (

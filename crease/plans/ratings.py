@@ -20,7 +20,7 @@ ELO_SCHEMA = "team string, rating double, rated_matches bigint, last_rated date"
 
 def rated_matches(match_info: DataFrame) -> DataFrame:
     """Current sheets whose recorded winner is one of the two teams."""
-    cur = current_sheets(match_info)
+    cur = current_sheets(match_info, "match_date", "team1", "team2", "match_won_by")
     won = (F.col("match_won_by") == F.col("team1")) | (F.col("match_won_by") == F.col("team2"))
     return cur.where(F.coalesce(won, F.lit(False))).select(
         "match_id",
