@@ -74,8 +74,8 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-9,
-    max_steps: int = 500,
+    relative_error: float = 1e-5,
+    max_steps: int = 1_000,
 ) -> DataFrame:
     """PageRank over weighted directed edges, with dangling mass spread evenly.
 
@@ -84,8 +84,11 @@ def pagerank(
     rank(u) * w(u, v) / W(u) + dangling / N)`` by power iteration, where
     ``W(u)`` is the total weight leaving ``u`` and ``dangling`` the summed
     rank of nodes with no outgoing weight. Ranks sum to 1. Stops when the
-    total absolute change of one step falls below ``tolerance``; the error
-    left is then below ``tolerance * d / (1 - d)``. Returns ``node``, ``rank``.
+    total absolute change of one step falls below a tolerance ``t``; the
+    total error left is then below ``t * d / (1 - d)``. Every rank is at least
+    ``(1 - d) / N``, so ``t = relative_error * (1 - d)^2 / (d * N)`` bounds the
+    relative error of every single rank by ``relative_error``, however many
+    nodes there are. Returns ``node``, ``rank``.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
@@ -109,6 +112,7 @@ def pagerank(
     )
     ranks = flagged.select("node", "dangles", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
     dangling = flagged.where("dangles").count() / n
+    tolerance = relative_error * (1.0 - damping) ** 2 / (damping * n)
     for step in range(1, max_steps + 1):
         flow = (
             links.join(ranks, links.src == ranks.node)
