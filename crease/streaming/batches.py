@@ -123,3 +123,26 @@ def read_published(
     if version is None:
         raise FileNotFoundError(f"table {table!r} has not been published under {location}")
     return spark.read.schema(schema).parquet(f"{location.rstrip('/')}/{table}/v={version}")
+
+
+def fold_version(
+    part: DataFrame,
+    location: str,
+    table: str,
+    batch_id: int,
+    merge: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Fold one batch's partial rows into the versioned state ``table``.
+
+    Version ``batch_id`` is ``merge`` of the newest version before it and
+    ``part``, so a replayed batch rebuilds the same version from the same
+    inputs. Returns the new version as written.
+    """
+    spark = part.sparkSession
+    before = latest_version(spark, location, table, before=batch_id)
+    rows = part
+    if before is not None:
+        rows = read_version(spark, location, table, before, part.schema).unionByName(part)
+    publish_version(merge(rows), location, table, batch_id)
+    return read_version(spark, location, table, batch_id, part.schema)
+

@@ -18,12 +18,14 @@ from __future__ import annotations
 
 import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crease.functions import count_where, half_up, per_match
 from crease.streaming.batches import (
+    fold_version,
     publish_version,
     read_batches,
     read_published,
@@ -64,16 +66,6 @@ WINDOW_SCHEMA = T.StructType(
         T.StructField("wickets", T.LongType()),
     ]
 )
-SEASON_PART_SCHEMA = T.StructType(
-    [
-        T.StructField("year", T.IntegerType()),
-        T.StructField("match_id", T.LongType()),
-        T.StructField("runs", T.LongType()),
-        T.StructField("wickets", T.LongType()),
-        T.StructField("sixes", T.LongType()),
-        T.StructField("fours", T.LongType()),
-    ]
-)
 SEASON_SCHEMA = T.StructType(
     [
         T.StructField("year", T.IntegerType()),
@@ -148,23 +140,28 @@ def run_live_scoreboard(
 ) -> None:
     """Keep the scoreboard under ``location`` current with everything the stream holds.
 
-    Each batch appends its late rows to ``<location>/late`` and its partial
-    scoreboard to ``<location>/scoreboard``; the stream's checkpoint lives in
-    ``<location>/_checkpoint``, so calling this again resumes where it stopped.
+    Each batch appends its late rows to ``<location>/late`` and adds its
+    partial scoreboard to the previous scoreboard, published as a new version;
+    updating costs the batch and one row per innings, never the earlier rows.
+    The stream's checkpoint lives in ``<location>/_checkpoint``, so calling this
+    again resumes where it stopped.
     """
     base = location.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(late_rows(batch, max_delay), f"{base}/late", batch_id)
-        write_batch(scoreboard_parts(batch, max_delay), f"{base}/scoreboard", batch_id)
+        rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_batch(late_rows(rows, max_delay), f"{base}/late", batch_id)
+            fold_version(scoreboard_parts(rows, max_delay), base, "scoreboard", batch_id, combine_scoreboard)
+        finally:
+            rows.unpersist()
 
     run_to_end(stream, handle, f"{base}/_checkpoint")
 
 
 def read_scoreboard(spark: SparkSession, location: str) -> DataFrame:
-    """The current scoreboard: one row per innings."""
-    parts = read_batches(spark, f"{location.rstrip('/')}/scoreboard", SCOREBOARD_SCHEMA)
-    return combine_scoreboard(parts)
+    """The current scoreboard: one row per innings, as of the last batch."""
+    return read_published(spark, location, "scoreboard", SCOREBOARD_SCHEMA)
 
 
 def read_late_rows(spark: SparkSession, location: str) -> DataFrame:
@@ -232,6 +229,13 @@ def season_parts(d: DataFrame) -> DataFrame:
     )
 
 
+def merge_season_parts(parts: DataFrame) -> DataFrame:
+    """Add season partials up to one row per season and match."""
+    return parts.groupBy("year", "match_id").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("runs", "wickets", "sixes", "fours")]
+    )
+
+
 def season_table(parts: DataFrame) -> DataFrame:
     """Season statistics from partials: the same rows as the batch season report."""
     return (
@@ -250,18 +254,16 @@ def season_table(parts: DataFrame) -> DataFrame:
 def run_season_stats(stream: DataFrame, location: str) -> None:
     """After every batch, publish a new complete version of the season table.
 
-    The batch's partials are written first; the published version is then
-    built from the partials of this and all earlier batches. Season partials
-    hold one row per season and match, so rebuilding the table reads a few
-    rows per match, never the deliveries again.
+    The batch's partials are added to a state of one row per season and match
+    (the match ids carry the distinct-match count across batches), and the
+    season table is built from that state, so a batch costs the batch and a
+    row per match, never the earlier deliveries.
     """
     base = location.rstrip("/")
-    spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(season_parts(batch), f"{base}/season_parts", batch_id)
-        parts = read_batches(spark, f"{base}/season_parts", SEASON_PART_SCHEMA, upto=batch_id)
-        publish_version(season_table(parts), base, "season_stats", batch_id)
+        state = fold_version(season_parts(batch), base, "season_parts", batch_id, merge_season_parts)
+        publish_version(season_table(state), base, "season_stats", batch_id)
 
     run_to_end(stream, handle, f"{base}/_checkpoint")
 

@@ -12,7 +12,7 @@ and the states (matches and players), not by all rows received so far.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +20,7 @@ from pyspark.sql import functions as F
 
 from crease.plans.publish import check_report_input
 from crease.schema import REPORT_INPUT_COLUMNS, REPORT_SCHEMAS
-from crease.streaming.batches import (
-    latest_version,
-    publish_version,
-    read_published,
-    read_version,
-    run_to_end,
-)
+from crease.streaming.batches import fold_version, publish_version, read_published, run_to_end
 from crease.streaming.report_state import batch_partials, merge_state, reports_from_states
 
 
@@ -38,19 +32,14 @@ def run_incremental_publish(stream: DataFrame, location: str) -> None:
     """Publish the reports under ``location`` after every batch of the stream."""
     check_report_input(stream)
     base = location.rstrip("/")
-    spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
         states = {}
         try:
             for name, part in batch_partials(rows).items():
-                table = _state_table(name)
-                before = latest_version(spark, base, table, before=batch_id)
-                if before is not None:
-                    part = read_version(spark, base, table, before, part.schema).unionByName(part)
-                publish_version(merge_state(name, part), base, table, batch_id)
-                states[name] = read_version(spark, base, table, batch_id, part.schema)
+                merge = partial(merge_state, name)
+                states[name] = fold_version(part, base, _state_table(name), batch_id, merge)
         finally:
             rows.unpersist()
         for name, report in reports_from_states(states).items():
