@@ -26,9 +26,11 @@ from pyspark.sql import types as T
 from crease.functions import count_where, half_up, per_match
 from crease.streaming.batches import (
     fold_version,
+    latest_version,
     publish_version,
     read_batches,
     read_published,
+    read_version,
     run_to_end,
     write_batch,
 )
@@ -188,32 +190,82 @@ def window_parts(
     )
 
 
+def combine_windows(parts: DataFrame) -> DataFrame:
+    """Add window partials up to one row per match and window."""
+    return parts.groupBy("match_id", "window_start").agg(
+        _zero(F.sum("runs")).alias("runs"),
+        _zero(F.sum("deliveries")).alias("deliveries"),
+        _zero(F.sum("wickets")).alias("wickets"),
+    )
+
+
+PROGRESS_SCHEMA = T.StructType([T.StructField("newest_arrival", T.TimestampType())])
+
+
 def run_windowed_match_runs(
     stream: DataFrame,
     location: str,
     max_delay: datetime.timedelta = MAX_DELAY,
     window: datetime.timedelta = WINDOW,
 ) -> None:
-    """Append each batch's partial window totals under ``location``.
+    """Keep per-match window totals under ``location``, closing windows as the stream passes them.
 
     Late rows are left out, so a window can only gain rows that arrive within
-    ``max_delay`` of its end: once the stream is that far past it, its row is final.
+    ``max_delay`` of its end. Each batch adds its partial totals to the open
+    windows; windows that ended more than ``max_delay`` before the newest
+    arrival so far can no longer change, so they are appended to the closed
+    table and leave the open state. The state therefore holds only the
+    windows still in play, however long the stream runs.
     """
     base = location.rstrip("/")
+    spark = stream.sparkSession
+    step = F.expr(f"INTERVAL {int(window.total_seconds())} SECONDS")
+
+    def newest_arrival(rows: DataFrame, batch_id: int):
+        """The newest ``ingested_at`` of this and all earlier batches."""
+        newest = rows.agg(F.max("ingested_at")).first()[0]
+        before = latest_version(spark, base, "progress", before=batch_id)
+        if before is not None:
+            seen = read_version(spark, base, "progress", before, PROGRESS_SCHEMA).first()[0]
+            if newest is None or (seen is not None and seen > newest):
+                newest = seen
+        return newest
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(window_parts(batch, max_delay, window), f"{base}/windows", batch_id)
+        rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            newest = newest_arrival(rows, batch_id)
+            part = window_parts(rows, max_delay, window)
+            before = latest_version(spark, base, "open_windows", before=batch_id)
+            if before is not None:
+                part = read_version(spark, base, "open_windows", before, WINDOW_SCHEMA).unionByName(part)
+            merged = combine_windows(part).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                if newest is None:
+                    ended = F.lit(False)
+                else:
+                    cutoff = F.lit(newest) - F.expr(f"INTERVAL {int(max_delay.total_seconds())} SECONDS")
+                    ended = (F.col("window_start") + step) <= cutoff
+                write_batch(merged.where(ended), f"{base}/closed", batch_id)
+                publish_version(merged.where(~ended), base, "open_windows", batch_id)
+            finally:
+                merged.unpersist()
+        finally:
+            rows.unpersist()
+        publish_version(spark.createDataFrame([(newest,)], PROGRESS_SCHEMA), base, "progress", batch_id)
 
     run_to_end(stream, handle, f"{base}/_checkpoint")
 
 
 def read_windowed_match_runs(spark: SparkSession, location: str) -> DataFrame:
-    parts = read_batches(spark, f"{location.rstrip('/')}/windows", WINDOW_SCHEMA)
-    return parts.groupBy("match_id", "window_start").agg(
-        _zero(F.sum("runs")).alias("runs"),
-        _zero(F.sum("deliveries")).alias("deliveries"),
-        _zero(F.sum("wickets")).alias("wickets"),
-    )
+    """Every window's totals: the closed windows and the ones still open."""
+    base = location.rstrip("/")
+    closed = read_batches(spark, f"{base}/closed", WINDOW_SCHEMA)
+    version = latest_version(spark, base, "open_windows")
+    if version is None:
+        return combine_windows(closed)
+    still_open = read_version(spark, base, "open_windows", version, WINDOW_SCHEMA)
+    return combine_windows(closed.unionByName(still_open))
 
 
 # Season statistics kept current.

@@ -20,7 +20,7 @@ from crease import jobs
 from crease.plans import reports, stores
 from crease.plans.reports import REPORTS
 from crease.streaming import feed_files, live, publishing
-from crease.streaming.batches import latest_version
+from crease.streaming.batches import latest_version, read_batches, read_published
 from crease.streaming.sources import file_stream
 from tests.conftest import assert_same_rows, duck_rows, rows_of, sf_dir
 
@@ -79,6 +79,13 @@ def test_windowed_match_runs(spark, delivery_slices, scratch):
     out = _two_runs(spark, delivery_slices, scratch, live.run_windowed_match_runs)
     expected = duck_rows(live.WINDOWED_MATCH_RUNS_SQL, sf_dir("odd"))
     assert_same_rows(rows_of(live.read_windowed_match_runs(spark, out)), expected)
+    # Windows the stream has passed are closed once and leave the open state.
+    closed = read_batches(spark, os.path.join(out, "closed"), live.WINDOW_SCHEMA)
+    still_open = read_published(spark, out, "open_windows", live.WINDOW_SCHEMA)
+    keys = ["match_id", "window_start"]
+    assert closed.count() > 0
+    assert closed.select(*keys).distinct().count() == closed.count()
+    assert closed.join(still_open, keys).count() == 0
 
 
 def test_season_stats_published_after_every_batch(spark, delivery_slices, scratch):
