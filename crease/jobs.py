@@ -191,7 +191,7 @@ def match_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Data quality.
 def delivery_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.delivery_quality_checks(_d(spark, data_dir))
+    return quality.quarantine_and_count(_d(spark, data_dir), fresh_dir(spark, "quarantine"))
 
 
 def match_consistency(spark: SparkSession, data_dir: str) -> DataFrame:

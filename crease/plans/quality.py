@@ -87,6 +87,18 @@ def delivery_quality_checks(d: DataFrame, max_delay_hours: float = 6.0) -> DataF
     return rule_violations(flag_rule_breaks(d, max_delay_hours))
 
 
+def quarantine_and_count(d: DataFrame, location: str, max_delay_hours: float = 6.0) -> DataFrame:
+    """Write the rows breaking any rule, with the rules they break, to
+    ``location`` and return the violations per rule.
+
+    Only failing rows can count towards a rule, so the counts are taken from
+    the quarantine table read back: the deliveries are read once, and the
+    second pass reads only the failing rows.
+    """
+    quarantined_rows(flag_rule_breaks(d, max_delay_hours)).write.mode("errorifexists").parquet(location)
+    return rule_violations(d.sparkSession.read.parquet(location))
+
+
 MATCH_LEVEL_COLUMNS = (
     "competition",
     "year",

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from crease.plans import publish, views
+from crease.plans import publish, quality, views
 from crease.plans.reports import REPORTS
 from crease.sources.report_io import ReportNotFound, read_report, write_report
 from tests.conftest import assert_same_rows, rows_of, sf_dir
@@ -66,3 +66,13 @@ def test_top_n_outside_bounds_is_rejected(spark, published, n):
         publish.refresh_dashboard(spark, location, n_batters=n)
     with pytest.raises(ValueError):
         views.check_top_n(n)
+
+
+def test_quarantine_holds_exactly_the_failing_rows(spark, odd, scratch):
+    location = os.path.join(scratch, "quarantine")
+    counts = dict(rows_of(quality.quarantine_and_count(odd, location)))
+    assert counts == dict(rows_of(quality.delivery_quality_checks(odd)))
+    kept = spark.read.parquet(location)
+    flagged = quality.flag_rule_breaks(odd)
+    assert kept.count() == flagged.where("size(failed_rules) > 0").count()
+    assert kept.where("size(failed_rules) = 0").count() == 0
