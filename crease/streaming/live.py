@@ -326,7 +326,7 @@ def read_season_stats(spark: SparkSession, location: str) -> DataFrame:
 
 # Exact repeats dropped from the stream.
 def row_digest(d: DataFrame) -> Column:
-    """A SHA-256 digest of every column of the row.
+    """A SHA-256 digest of every column of the row, as 32 bytes.
 
     Timestamps and dates enter as whole microseconds and days, so no precision
     is lost in the text; a null field is left out of the JSON while present
@@ -341,7 +341,7 @@ def row_digest(d: DataFrame) -> Column:
         elif isinstance(f.dataType, T.DateType):
             c = F.unix_date(c)
         fields.append(c.alias(f.name))
-    return F.sha2(F.to_json(F.struct(*fields)), 256)
+    return F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
 
 
 def run_dedup(stream: DataFrame, location: str) -> None:
