@@ -215,6 +215,10 @@ def bowler_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.bowler_season_stats(_d(spark, data_dir))
 
 
+def bowler_phase_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return players.bowler_phase_stats(_d(spark, data_dir))
+
+
 def batter_bowler_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.batter_bowler_matchups(_d(spark, data_dir))
 

@@ -78,6 +78,33 @@ def bowler_season_stats(d: DataFrame) -> DataFrame:
     )
 
 
+# Dismissal kinds not credited to the bowler.
+NOT_BOWLER_WICKETS = ("run out", "retired hurt", "retired out", "obstructing the field")
+
+
+def bowler_phase_stats(d: DataFrame) -> DataFrame:
+    """Bowling record per ``(bowler_id, phase)``: powerplay, middle and death overs.
+
+    Wickets here are the bowler's own (run outs, retirements and obstruction
+    are not credited to the bowler); dot balls are legal balls that cost the
+    bowler nothing. Rows with a NULL or out-of-range over are left out.
+    """
+    o = F.col("over")
+    phase = F.when(o <= 5, "powerplay").when(o <= 14, "middle").otherwise("death")
+    credited = is_wicket() & ~F.col("wicket_kind").isin(*NOT_BOWLER_WICKETS)
+    return (
+        d.where(F.col("bowler_id").isNotNull() & o.between(0, 19))
+        .groupBy("bowler_id", phase.alias("phase"))
+        .agg(
+            F.sum("valid_ball").alias("balls"),
+            F.sum("runs_bowler").alias("runs_conceded"),
+            count_where(credited).alias("wickets"),
+            count_where((F.col("valid_ball") == 1) & (F.col("runs_bowler") == 0)).alias("dot_balls"),
+        )
+        .withColumn("economy", economy(F.col("runs_conceded"), F.col("balls")))
+    )
+
+
 def batter_bowler_matchups(d: DataFrame) -> DataFrame:
     """Head-to-head record of every batter against every bowler they faced."""
     return (
@@ -453,3 +480,17 @@ SELECT batter_id, match_id, innings, match_date,
 FROM j
 WINDOW w AS (PARTITION BY batter_id ORDER BY match_date NULLS FIRST, match_id, innings)
 """
+
+BOWLER_PHASE_STATS_SQL = """
+SELECT bowler_id,
+       CASE WHEN "over" <= 5 THEN 'powerplay' WHEN "over" <= 14 THEN 'middle' ELSE 'death' END AS phase,
+       CAST(SUM(valid_ball) AS BIGINT) AS balls,
+       CAST(SUM(runs_bowler) AS BIGINT) AS runs_conceded,
+       COUNT(*) FILTER (WHERE wicket_kind IS NOT NULL
+                        AND wicket_kind NOT IN ('run out', 'retired hurt', 'retired out', 'obstructing the field')) AS wickets,
+       COUNT(*) FILTER (WHERE valid_ball = 1 AND runs_bowler = 0) AS dot_balls,
+       CASE WHEN SUM(valid_ball) = 0 THEN NULL ELSE SUM(runs_bowler) / (SUM(valid_ball) / 6.0) END AS economy
+FROM deliveries
+WHERE bowler_id IS NOT NULL AND "over" BETWEEN 0 AND 19
+GROUP BY 1, 2
+"""
