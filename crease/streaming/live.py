@@ -215,7 +215,9 @@ def run_windowed_match_runs(
     windows; windows that ended more than ``max_delay`` before the newest
     arrival so far can no longer change, so they are appended to the closed
     table and leave the open state. The state therefore holds only the
-    windows still in play, however long the stream runs.
+    windows still in play, however long the stream runs. Files are taken
+    oldest first; should rows of a closed window still land out of order, they
+    re-enter the open state and are added to it when read, so no row is lost.
     """
     base = location.rstrip("/")
     spark = stream.sparkSession

@@ -52,8 +52,12 @@ def delivery_slices(spark, tmp_path_factory):
 
 
 def _land(paths, landing, which):
+    """Land slices as files; their modification times keep the arrival order,
+    which is the order the file stream takes them in."""
     for i in which:
-        shutil.copy(paths[i], os.path.join(landing, f"part-{i}.parquet"))
+        target = os.path.join(landing, f"part-{i}.parquet")
+        shutil.copy(paths[i], target)
+        os.utime(target, (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))
 
 
 def _two_runs(spark, paths, scratch, run):
