@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from functools import cache
+from pathlib import Path
+
+import pyarrow as pa
 
 from pyspark.sql import DataFrame, SparkSession
 
+import crease
 from crease.sources.tables import read_table
 
 #: Characters that separate words, as a regular expression.
@@ -41,3 +48,20 @@ def saved(df: DataFrame) -> DataFrame:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new folder in the shared storage for one run of an operator."""
     return f"{_shared(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+@cache
+def _ship_package(application: str) -> None:
+    """Send this package to the executors of an application, which import it from there."""
+    package = Path(crease.__file__).parent
+    to = Path(tempfile.mkdtemp(prefix="package-")) / package.name
+    archive = shutil.make_archive(str(to), "zip", package.parent, package.name)
+    SparkSession.active().sparkContext.addPyFile(archive)
+
+
+def map_batches(
+    df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """``mapInArrow`` for functions that use modules of this package."""
+    _ship_package(df.sparkSession.sparkContext.applicationId)
+    return df.mapInArrow(function, schema)

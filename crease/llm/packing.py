@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +20,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from crease.llm.corpus import documents, saved
+from crease.llm.corpus import documents, map_batches, saved
 
 SEQUENCE_LENGTH = 2048
 #: Written after the tokens of each document.
 SEPARATOR = 0
 VOCABULARY = "word_bpe_49k.json"
-#: Words whose tokens a task remembers.
-REMEMBERED_WORDS = 200_000
+#: Words whose tokens a Python worker remembers, at about 150 bytes each.
+REMEMBERED_WORDS = 1_000_000
 #: Groups that the pieces of one length are ranked in.
 RANK_GROUPS = 256
 
@@ -38,31 +39,47 @@ PIECES = {
 }
 
 
-class WordTokens:
-    """Tokens of texts for vocabularies that never join characters across white space.
+class WordTokens(dict):
+    """Token ids of words, as little-endian 32-bit integers, each worked out once.
 
-    Words repeat far more often than texts, so each distinct word is tokenized
-    once and remembered, up to :data:`REMEMBERED_WORDS`.
+    Words repeat far more often than texts, and looking one up is much faster
+    than tokenizing it. This needs a vocabulary that ignores case, drops white
+    space and never joins a letter or digit with a punctuation mark after it.
     """
 
     def __init__(self, path: str):
+        super().__init__()
         # Spark runs a task per core already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, np.ndarray] = {}
-
-    def ids(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """One array of token ids for each text."""
-        for text in texts:
-            words = text.encode().split()  # bytes split at ASCII white space only
-            new = [w for w in dict.fromkeys(words) if w not in self.known]
-            if len(self.known) + len(new) > REMEMBERED_WORDS:
-                self.known.clear()
-                new = list(dict.fromkeys(words))
-            plain = [w.decode() for w in new]
-            for word, tokens in zip(new, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)):
-                self.known[word] = np.array(tokens.ids, dtype="<u4")
-            yield np.concatenate([*map(self.known.__getitem__, words), np.array([SEPARATOR], dtype="<u4")])
+
+    def __missing__(self, word: bytes) -> bytes:
+        stem = word.rstrip(b".,;:!?")
+        if stem != word and stem.decode()[-1:].isalnum():
+            ids = self[stem] + self[word[len(stem) :]]
+        elif word.isalpha():  # ASCII letters only, which need no further preparation
+            ids = pack_ids(t.id for t in self.tokenizer.model.tokenize(word.lower().decode()))
+        else:
+            ids = pack_ids(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        self[word] = ids
+        return ids
+
+    def ids(self, text: str) -> bytes:
+        """The token ids of a text, followed by the separator."""
+        words = text.encode().split()  # bytes split at ASCII white space only
+        return b"".join([self[w] for w in words]) + pack_ids([SEPARATOR])
+
+
+def pack_ids(ids: Iterable[int]) -> bytes:
+    return np.fromiter(ids, dtype="<u4").tobytes()
+
+
+@cache
+def word_tokens(path: str) -> WordTokens:
+    """One memory of words for all tasks of a Python worker."""
+    return WordTokens(path)
 
 
 def tokenized_pieces(
@@ -79,14 +96,16 @@ def tokenized_pieces(
     extra = {"ids": pa.list_(pa.int64())} if with_ids else {}
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokens(vocabulary)
+        words = word_tokens(vocabulary)
         for batch in batches:
             source, rows = [], []
-            for i, ids in enumerate(words.ids(pc.fill_null(batch.column(2), "").to_pylist())):
-                for piece, start in enumerate(range(0, len(ids), length)):
-                    part = ids[start : start + length]
+            for i, text in enumerate(pc.fill_null(batch.column(2), "").to_pylist()):
+                ids = words.ids(text)
+                for piece, at in enumerate(range(0, len(ids), 4 * length)):
+                    part = ids[at : at + 4 * length]
                     source.append(i)
-                    rows.append((piece, start, len(part), zlib.crc32(part), *([part] if with_ids else [])))
+                    listed = [np.frombuffer(part, dtype="<u4")] if with_ids else []
+                    rows.append((piece, at // 4, len(part) // 4, zlib.crc32(part), *listed))
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), (PIECES | extra).values())]
             if rows:
                 keys = batch.select([0, 1]).take(pa.array(source, pa.int64())).columns
@@ -97,7 +116,7 @@ def tokenized_pieces(
     )
     kind = rows.schema["key"].dataType.simpleString()
     columns = "piece int, start long, length long, ids_crc32 long" + ", ids array<long>" * with_ids
-    return rows.mapInArrow(cut, f"row_id long, key {kind}, {columns}")
+    return map_batches(rows, cut, f"row_id long, key {kind}, {columns}")
 
 
 def best_fit_plan(counts: dict[int, int], capacity: int = SEQUENCE_LENGTH) -> list[tuple[int, ...]]:
