@@ -1,7 +1,6 @@
 """SimHash fingerprints of documents.
 
-Every distinct word votes on each of 64 bits by the bits of its hash, weighted by
-how often it occurs; the signs of the sums are the fingerprint. Alike texts get
+Every word votes on each of 64 bits by the bits of its hash, with a weight; the signs of the sums are the fingerprint. Alike texts get
 fingerprints that differ in few bits, and all pairs within a few bits are found
 through block tables, without comparing everything with everything.
 """
@@ -22,6 +21,8 @@ from crease.llm.corpus import documents, map_batches, saved
 from crease.llm.text_arrays import Texts, blocks
 
 BITS = 64
+#: Bytes from which on a longer word has no more weight.
+LONGEST = 12
 #: A fingerprint is cut into this many blocks to search it.
 BLOCKS = 8
 
@@ -29,16 +30,18 @@ BLOCKS = 8
 def fingerprints(texts: Texts) -> np.ndarray:
     """The fingerprint of each text of a block; without words it is 0.
 
-    A word that occurs ``n`` times votes with weight ``n``.
+    A word votes each time it occurs, with a weight that grows with its length:
+    short words are mostly shared by all texts of a language.
     """
-    hashes, first = texts.words()
+    hashes, sizes, first = texts.words()
     out = np.zeros(len(texts.starts), dtype=np.uint64)
     full = np.flatnonzero(np.diff(first))
     if len(full) == 0:
         return out
-    bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS)
+    weights = np.clip(sizes - 4, 0, LONGEST - 4).astype(np.uint8)[:, None] ** 2 + np.uint8(1)
+    bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS) * weights
     votes = np.add.reduceat(bits, first[full], axis=0, dtype=np.int64)
-    ahead = 2 * votes > np.diff(first)[full, None]
+    ahead = 2 * votes > np.add.reduceat(weights, first[full], axis=0, dtype=np.int64)
     out[full] = np.packbits(ahead, axis=1).view(np.uint64).ravel()
     return out
 

@@ -62,8 +62,8 @@ class Texts:
         np.cumsum(letters[self.bytes] * _power("up", len(self.bytes)), out=h[1:])
         return h
 
-    def words(self, letters: np.ndarray = LETTERS) -> tuple[np.ndarray, np.ndarray]:
-        """Hash of every word, and for each text the place of its first word (one more at the end)."""
+    def words(self, letters: np.ndarray = LETTERS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hash and length of every word, and the place of each text's first word (one more at the end)."""
         gap = SPACE[self.bytes]
         edge = np.ones(len(gap) + 1, dtype=bool)
         edge[1:-1] = gap[:-1]
@@ -74,7 +74,7 @@ class Texts:
         last = np.flatnonzero(~gap & edge[1:]) + 1
         h = self.prefix_hashes(letters)
         hashes = mix((h[last] - h[first]) * _power("down", len(h))[first] + (last - first).astype(np.uint64))
-        return hashes, np.append(np.searchsorted(first, self.starts), len(first))
+        return hashes, last - first, np.append(np.searchsorted(first, self.starts), len(first))
 
 
 def blocks(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[tuple[pa.RecordBatch, Texts]]:
