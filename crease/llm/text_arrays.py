@@ -45,6 +45,16 @@ def _power(kind: str, n: int) -> np.ndarray:
     return _powers[kind][:n]
 
 
+def scaled(differences: np.ndarray, starts: np.ndarray | int) -> np.ndarray:
+    """Hashes that do not depend on the place, from differences of prefix hashes.
+
+    ``starts`` has the first byte of each substring; a number is the first's, with the others following on.
+    """
+    if isinstance(starts, int):
+        return differences * _power("down", starts + len(differences))[starts:]
+    return differences * _power("down", int(starts.max(initial=0)) + 1)[starts]
+
+
 class Texts:
     """A block of texts: their ``bytes`` and where each text starts and ends."""
 
