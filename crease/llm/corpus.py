@@ -12,6 +12,7 @@ from pathlib import Path
 import pyarrow as pa
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import crease
 from crease.sources.tables import read_table
@@ -45,6 +46,12 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def broadcast_if_small(df: DataFrame, rows: int = 10_000) -> DataFrame:
+    """``df`` computed once; marked for a broadcast join only if it has few rows."""
+    df = saved(df)
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new folder in the shared storage for one run of an operator."""
     return f"{_shared(spark)}/{name}-{uuid.uuid4().hex}"

@@ -138,9 +138,9 @@ def near_duplicates(
 ) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
-    Returns a row per document: the key, ``n_shingles``, ``component_id`` (the
-    smallest key that links lead to, its own included) and ``keep``, true for one
-    row of each group. Null keys sort last; a group of them has a null
+    Returns a row per document: the key, ``text_id`` (a hash of the text),
+    ``n_shingles``, ``component_id`` (the smallest key that links lead to, its own
+    included) and ``keep``, true for one row of each group. Null keys sort last; a group of them has a null
     ``component_id``. Texts without words, null ones included, are alone.
     """
     named = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
@@ -170,10 +170,11 @@ def near_duplicates(
     member = member.withColumn("component", F.coalesce("component", "node"))
     heads = member.groupBy("component").agg(F.min("first").alias("head"))
     member = member.join(heads, "component").select("set_id", "head")
-    out = rows.select("key", "row_id", "n_shingles", "set_id").join(member, "set_id", "left")
+    out = rows.select("key", "row_id", "text_id", "n_shingles", "set_id").join(member, "set_id", "left")
     alone = F.col("head").isNull()
     return out.select(
         F.col("key").alias(key),
+        "text_id",
         "n_shingles",
         F.when(alone, F.col("key")).otherwise(F.col("head.key")).alias("component_id"),
         (alone | (F.col("row_id") == F.col("head.row_id"))).alias("keep"),
@@ -202,6 +203,17 @@ def _across(groups: DataFrame) -> DataFrame:
     return left.join(right, "bucket").where("cu < cv").select("u", "v").distinct()
 
 
+def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row of each group of near-duplicates, with all columns of ``docs``.
+
+    Rows that repeat both key and text are the same document, even without words.
+    """
+    groups = near_duplicates(docs, key, text)
+    kept = groups.where("keep").select(F.col(key).alias("_key"), F.col("text_id").alias("_text_id")).distinct()
+    same = F.col(f"`{key}`").eqNullSafe(F.col("_key")) & (F.xxhash64(F.col(f"`{text}`")) == F.col("_text_id"))
+    return docs.join(kept, same).dropDuplicates(["_key", "_text_id"]).select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates of every document; the smallest id of each is kept.
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crease.llm.corpus import SPACES, documents, saved
+from crease.llm.corpus import SPACES, broadcast_if_small, documents, saved
 
 #: No document is repeated more often than this.
 MAX_REPEATS = 3
@@ -95,6 +95,7 @@ def sample_mix(
         .withColumnRenamed("_source", "_cut_source")
     )
     plan = plan.join(last, F.col("_source").eqNullSafe(F.col("_cut_source")), "left").drop("_cut_source")
+    plan = broadcast_if_small(plan)
     marked = keyed.join(plan, F.col("source").eqNullSafe(F.col("_source")), "left")
     inside = F.coalesce(F.col("_bin") == F.col("_last"), F.lit(False))
     columns = [*[f"`{c}`" for c in docs.columns], "source_size", "target"]
@@ -124,6 +125,20 @@ def source_sizes(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFra
     return totals.withColumn("weight", F.get(cycle, place % len(weights)))
 
 
+def mixed_rows(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """The mix itself: the rows of ``docs``, each as often as it was drawn.
+
+    ``docs`` has ``source``, the text and the key. Texts without words are never drawn.
+    """
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    named = docs.select(whole, "source", F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
+    sized = measured(named)
+    sizes = saved(source_sizes(sized))
+    drawn = sample_mix(sized.drop("text"), source_targets(sizes), key="key").where("taken > 0")
+    times = F.array_repeat(F.lit(0), (F.col("taken") / F.col("size")).cast("int"))
+    return drawn.select("row", F.explode(times)).select("row.*")
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix weighted by source takes from each document."""
     docs = saved(measured(documents(spark, data_dir).select("doc_id", "source", "text")).drop("text"))
