@@ -286,11 +286,12 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     Returns ``id``, ``start`` and ``end`` in bytes; stretches may overlap.
     """
     runs = _runs(docs, length)
+    # Joined by a copy of the grouping key: Spark then shuffles both sides, and can split hot anchors.
     anchors = runs.groupBy("anchor").agg(
-        F.count("*").alias("times"), F.min("digest").alias("least"), F.max("digest").alias("most")
+        F.max("anchor").alias("shared"), F.count("*").alias("times"), (F.min("digest") == F.max("digest")).alias("alike")
     )
-    alike = (F.col("least") == F.col("most")).alias("alike")
-    shared = saved(runs.join(anchors.where("times > 1"), "anchor").select(*runs.columns, "times", alike))
+    anchors = anchors.where("times > 1").drop("anchor")
+    shared = saved(runs.join(anchors, F.col("anchor") == F.col("shared")).drop("shared"))
     whole = F.col("start") + F.col("n") + length - 1
     different = shared.where("not alike")
     place = F.struct("id", "start", "n", "before", "times")
