@@ -8,7 +8,9 @@ then confirmed on the full sets, and confirmed links are joined into groups.
 A bucket may hold a large part of the corpus, so pairs are not formed freely.
 First each document is compared with one promising partner among its buckets'
 leaders, which already joins most groups. After that only pairs whose ends are
-still in different groups are formed. Documents with equal sets count once.
+still in different groups are formed: all of them in small buckets, while large
+ones are dealt into small hands, anew in every round and for every band, until a
+round finds no more links. Documents with equal sets count once.
 """
 
 from __future__ import annotations
@@ -31,6 +33,10 @@ ROWS = 6
 #: The share of equal minima may stray this far below the true similarity: over 5 standard deviations.
 SLACK = 0.13
 
+#: Members of a bucket that are compared with each other in one round, about. Over all bands
+#: a document in a large group meets hundreds of others, of which one link is enough to join it.
+HAND = 16
+
 _order = np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)
 FACTORS = (mix(_order) | np.uint64(1)).astype(np.uint32)[:, None]
 SHIFTS = mix(_order + np.uint64(1 << 32)).astype(np.uint32)[:, None]
@@ -159,13 +165,17 @@ def near_duplicates(
 
     offers = members.where("node <> leader").groupBy("node", "leader").count()
     first = offers.groupBy("node").agg(F.max_by("leader", "count").alias("v")).withColumnRenamed("node", "u")
-    links = check(first)
-    groups = members.join(connected_components(links), "node", "left").select(
-        "bucket", "node", F.coalesce("component", "node").alias("component")
-    )
-    links = links.union(check(_across(groups)))
+    joined, rounds = saved(connected_components(check(first))), 0
+    while True:
+        groups = members.join(joined, "node", "left").select(
+            "bucket", "node", F.coalesce("component", "node").alias("component")
+        )
+        links = check(_across(groups, rounds))
+        if links.isEmpty():
+            break
+        stars = joined.select(F.col("node").alias("u"), F.col("component").alias("v"))
+        joined, rounds = saved(connected_components(stars.union(links))), rounds + 1
 
-    joined = connected_components(links)
     member = sets.select("set_id", "first", F.col("first.row_id").alias("node")).join(joined, "node", "left")
     member = member.withColumn("component", F.coalesce("component", "node"))
     heads = member.groupBy("component").agg(F.min("first").alias("head"))
@@ -195,12 +205,17 @@ def _texts(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
     return docs.join(wanted, same).select("node", "text")
 
 
-def _across(groups: DataFrame) -> DataFrame:
-    """Pairs from one bucket whose ends are in different components."""
-    spread = groups.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"))
-    open_ = saved(groups.join(spread.where("a < b").select("bucket"), "bucket"))
-    left, right = (open_.select("bucket", F.col("node").alias(n), F.col("component").alias(f"c{n}")) for n in "uv")
-    return left.join(right, "bucket").where("cu < cv").select("u", "v").distinct()
+def _across(groups: DataFrame, seed: int) -> DataFrame:
+    """Pairs of nodes that share a hand of a bucket and are in different components."""
+    spread = groups.groupBy("bucket").agg(
+        F.min("component").alias("a"), F.max("component").alias("b"), F.ceil(F.count("*") / HAND).alias("hands")
+    )
+    hand = F.pmod(F.xxhash64(F.lit(seed), "bucket", "node"), F.col("hands")).alias("hand")
+    open_ = saved(groups.join(spread.where("a < b"), "bucket").select("bucket", hand, "node", "component"))
+    left, right = (
+        open_.select("bucket", "hand", F.col("node").alias(n), F.col("component").alias(f"c{n}")) for n in "uv"
+    )
+    return left.join(right, ["bucket", "hand"]).where("cu < cv").select("u", "v").distinct()
 
 
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
