@@ -36,6 +36,8 @@ SLACK = 0.13
 #: Members of a bucket that are compared with each other in one round, about. Over all bands
 #: a document in a large group meets hundreds of others, of which one link is enough to join it.
 HAND = 16
+#: The same for the first round, which joins most of what is left to documents with many links.
+FIRST_HAND = 2
 
 _order = np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)
 FACTORS = (mix(_order) | np.uint64(1)).astype(np.uint32)[:, None]
@@ -170,8 +172,8 @@ def near_duplicates(
         groups = members.join(joined, "node", "left").select(
             "bucket", "node", F.coalesce("component", "node").alias("component")
         )
-        links = check(_across(groups, rounds))
-        if links.isEmpty():
+        links = check(_across(groups, rounds, HAND if rounds else FIRST_HAND))
+        if rounds and links.isEmpty():
             break
         stars = joined.select(F.col("node").alias("u"), F.col("component").alias("v"))
         joined, rounds = saved(connected_components(stars.union(links))), rounds + 1
@@ -205,10 +207,10 @@ def _texts(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
     return docs.join(wanted, same).select("node", "text")
 
 
-def _across(groups: DataFrame, seed: int) -> DataFrame:
+def _across(groups: DataFrame, seed: int, hand_size: int) -> DataFrame:
     """Pairs of nodes that share a hand of a bucket and are in different components."""
     spread = groups.groupBy("bucket").agg(
-        F.min("component").alias("a"), F.max("component").alias("b"), F.ceil(F.count("*") / HAND).alias("hands")
+        F.min("component").alias("a"), F.max("component").alias("b"), F.ceil(F.count("*") / hand_size).alias("hands")
     )
     hand = F.pmod(F.xxhash64(F.lit(seed), "bucket", "node"), F.col("hands")).alias("hand")
     open_ = saved(groups.join(spread.where("a < b"), "bucket").select("bucket", hand, "node", "component"))
