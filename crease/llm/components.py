@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from crease.llm.corpus import saved
@@ -27,23 +27,32 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.union(low.select("u", F.col("m").alias("v")))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Map every node that has a link to the smallest node of its component.
+def settled_stars(edges: DataFrame) -> DataFrame:
+    """Link every node but the smallest of its component to that smallest one.
 
     ``edges`` has the integer columns ``u`` and ``v``; direction, repeats, loops
-    and nulls do not matter. Returns ``node`` and ``component``. Both steps keep
+    and nulls do not matter. Returns ``u`` and its centre ``v``. Both steps keep
     the components and shorten the paths in them until every component is a star
     around its smallest node. A hub's links spread over tasks: each task sends one
     minimum per node, and the join with it splits large keys.
     """
-    edges = saved(edges.select("u", "v").where("u <> v").distinct())
+    edges = edges.select("u", "v").where("u <> v")
     before = None
     while True:
-        edges = saved(_small_star(_large_star(edges)).where("u <> v").distinct())
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
-    # A settled star links each node to its centre; the centre itself is added.
-    nodes = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
-    return nodes.union(edges.select("v", "v").distinct())
+        seen = Observation()
+        stars = _small_star(_large_star(edges)).where("u <> v").distinct()
+        total = F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("total")
+        edges = saved(stars.observe(seen, F.count("*").alias("n"), total))
+        if seen.get == before:
+            return edges
+        before = seen.get
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Map every node that has a link to the smallest node of its component.
+
+    Takes what :func:`settled_stars` takes. Returns ``node`` and ``component``.
+    """
+    stars = settled_stars(edges)
+    nodes = stars.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    return nodes.union(stars.select("v", "v").distinct())

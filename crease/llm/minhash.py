@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm.components import connected_components
+from crease.llm.components import settled_stars
 from crease.llm.corpus import documents, map_batches, saved
 from crease.llm.text_arrays import FOLDED, Texts, blocks, mix
 
@@ -167,16 +167,17 @@ def near_duplicates(
 
     offers = members.where("node <> leader").groupBy("node", "leader").count()
     first = offers.groupBy("node").agg(F.max_by("leader", "count").alias("v")).withColumnRenamed("node", "u")
-    joined, rounds = saved(connected_components(check(first))), 0
+    # Links to leaders serve as groups at first; a node without one is a group of its own.
+    stars, rounds = check(first), 0
     while True:
+        joined = stars.select(F.col("u").alias("node"), F.col("v").alias("component"))
         groups = members.join(joined, "node", "left").select(
             "bucket", "node", F.coalesce("component", "node").alias("component")
         )
         links = check(_across(groups, rounds, HAND if rounds else FIRST_HAND))
         if rounds and links.isEmpty():
             break
-        stars = joined.select(F.col("node").alias("u"), F.col("component").alias("v"))
-        joined, rounds = saved(connected_components(stars.union(links))), rounds + 1
+        stars, rounds = settled_stars(stars.union(links)), rounds + 1
 
     member = sets.select("set_id", "first", F.col("first.row_id").alias("node")).join(joined, "node", "left")
     member = member.withColumn("component", F.coalesce("component", "node"))
