@@ -18,10 +18,12 @@ def lenient_int(c: Column | str, to: str = "int") -> Column:
     ``'4.0'`` and ``'4.7'`` give 4 and ``'-4.7'`` gives -4. Empty text, ``'NA'``,
     unreadable text and values outside the range of ``to`` (``int`` or
     ``bigint``) give NULL instead of an error. Parsing goes through an exact
-    decimal, so large ``bigint`` keys keep every digit.
+    decimal, so large ``bigint`` keys keep every digit. Further decimals are cut
+    off first, as the decimal type would round them up.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return col.cast("string").try_cast("decimal(38,9)").try_cast(to)
+    text = F.regexp_replace(col.cast("string"), r"^(\s*[+-]?\d*\.\d{9})\d+(\s*)$", "$1$2")
+    return text.try_cast("decimal(38,9)").try_cast(to)
 
 
 def count_where(pred: Column) -> Column:

@@ -28,7 +28,7 @@ from crease.plans import (
 from crease.session import fresh_dir
 from crease.sources import tables
 from crease.streaming import feed_files, live, publishing
-from crease.streaming.sources import file_stream
+from crease.streaming.sources import table_stream
 
 
 def _d(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,7 +351,7 @@ def teammate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 # as a file stream, runs until the stream holds nothing new, and returns the
 # table it keeps. Running one again on the same output folder resumes it.
 def _delivery_stream(spark: SparkSession, data_dir: str):
-    return file_stream(spark, data_dir, "deliveries.parquet")
+    return table_stream(spark, f"{data_dir.rstrip('/')}/deliveries.parquet")
 
 
 def live_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -386,7 +386,8 @@ def streaming_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_dir(spark, "feed-stream")
-    feed_files.run_feed_file_stream(file_stream(spark, data_dir, "delivery_feed.parquet"), out)
+    feed = table_stream(spark, f"{data_dir.rstrip('/')}/delivery_feed.parquet")
+    feed_files.run_feed_file_stream(feed, out)
     return feed_files.read_accepted(spark, out)
 
 

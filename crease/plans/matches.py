@@ -27,7 +27,7 @@ def innings_totals(d: DataFrame) -> DataFrame:
     )
 
 
-MARGIN_PATTERN = r"^([0-9]+) (run|runs|wicket|wickets)$"
+MARGIN_PATTERN = r"^([0-9]+) (run|runs|wicket|wickets)\z"
 
 
 def win_margins(match_info: DataFrame) -> DataFrame:

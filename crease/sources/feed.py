@@ -17,11 +17,11 @@ from crease.schema import FEED_COLUMNS
 
 BOM = "\ufeff"
 
-# One CSV field: double-quoted (a quote inside written as two) or plain text
-# without commas or quotes.
-_FIELD = r'"(?:[^"]|"")*"|[^,"]*'
+# One CSV field: double-quoted (a quote inside written as two), or plain text
+# without commas. Quotes after the first character of plain text are text.
+_FIELD = r'"(?:[^"]++|"")*+"|[^,"][^,]*+|'
 # A whole well-formed line: fields separated by single commas.
-_LINE = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*$"
+_LINE = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 # A comma followed by one field; the line is searched with a comma put in
 # front, so every match is at least one character long and empty fields are
 # never skipped.

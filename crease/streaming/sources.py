@@ -5,6 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def table_stream(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table as a stream, be it a folder of part files or a single file."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if files.getFileStatus(place).isDirectory():
+        return file_stream(spark, path)
+    return file_stream(spark, place.getParent().toString(), place.getName())
+
+
 def file_stream(
     spark: SparkSession,
     folder: str,

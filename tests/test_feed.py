@@ -30,6 +30,7 @@ FILE_A = [
     "\r",
     "match_id,innings,over,batter,runs_batter,wicket_kind,win_outcome\r",
     '7,1,2,"bad "quote",1,,\r',
+    '7,1,3,Joe "JJ" Roe,4.9999999999,"run ""out""",',
 ]
 FILE_B = [
     "runs_batter,batter,match_id,extra_col",
@@ -56,6 +57,7 @@ def test_lines_bind_by_header_and_cast_leniently(spark, scratch):
         ("a.csv", 2): (7, 1, 0, "Smith, J", 4, None, "29 runs", None),
         ("a.csv", 3): (7, 1, 0, "Ngata", None, "caught", "NA", None),
         ("a.csv", 4): (7, 1, -4, "Ngata", 4, None, None, None),
+        ("a.csv", 9): (7, 1, 3, 'Joe "JJ" Roe', 4, 'run "out"', None, None),
         ("b.csv", 2): (8, None, None, " Rēwi-Ōtaki ", 6, None, None, None),
         ("b.csv", 3): (8, None, None, " Rēwi-Ōtaki ", 6, None, None, None),
     }
@@ -67,5 +69,5 @@ def test_a_file_is_loaded_once(spark, scratch):
     table = FeedTable(spark, os.path.join(scratch, "feed"))
     table.load(_feed(spark))
     table.load(_feed(spark))
-    assert table.accepted().count() == 5
+    assert table.accepted().count() == 6
     assert table.rejected().count() == 2

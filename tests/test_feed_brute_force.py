@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 from decimal import Decimal, InvalidOperation
 
 import pandas as pd
@@ -13,23 +12,30 @@ from crease import jobs
 from crease.schema import FEED_COLUMNS
 from tests.conftest import rows_of, sf_dir
 
-FIELD = re.compile(r'"((?:[^"]|"")*)"|([^,"]*)')
 INT_RANGE = {"int": 2**31, "bigint": 2**63}
 
 
 def split(text: str) -> list[str] | None:
-    """RFC 4180 fields of one line, or None when its quoting is malformed."""
-    out, pos = [], 0
-    while True:
-        m = FIELD.match(text, pos)
-        quoted, plain = m.group(1), m.group(2)
-        out.append(quoted.replace('""', '"') if quoted is not None else plain)
-        pos = m.end()
-        if pos == len(text):
-            return out
-        if text[pos] != ",":
+    """Fields of one line, read character by character; None when text follows a closing quote."""
+    out, field, state = [], "", "start"
+    for c in text + ",":
+        if state == "start" and c == '"':
+            state = "quoted"
+        elif state == "quoted":
+            if c == '"':
+                state = "closed"
+            else:
+                field += c
+        elif state == "closed" and c == '"':
+            field, state = field + c, "quoted"
+        elif c == ",":
+            out.append(field)
+            field, state = "", "start"
+        elif state == "closed":
             return None
-        pos += 1
+        else:
+            field, state = field + c, "plain"
+    return None if state == "quoted" else out
 
 
 def as_int(text: str | None, kind: str):

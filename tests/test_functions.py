@@ -38,8 +38,9 @@ def _truncated(text: str, bits: int):
 numbers = st.one_of(
     st.integers(-(2**40), 2**40).map(str),
     st.decimals(min_value=-10**12, max_value=10**12, places=3, allow_nan=False).map(str),
+    st.decimals(min_value=-100, max_value=100, places=14, allow_nan=False).map(lambda d: f"{d:f}"),
     st.integers(-1000, 1000).map(lambda i: f"{i}.0"),
-    st.sampled_from(["NA", "", "abc", "4.0", "4.7", "-4.7", "1e3", " 7 "]),
+    st.sampled_from(["NA", "", "abc", "4.0", "4.7", "-4.7", "4.9999999999", "-0.99999999999", "1e3", " 7 "]),
 )
 
 

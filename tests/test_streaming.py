@@ -134,3 +134,13 @@ def test_feed_file_stream_takes_each_file_once(spark, scratch, tmp_path):
     assert_same_rows(rows_of(feed_files.read_accepted(spark, out)), expected)
     taken = [r[0] for r in feed_files.read_taken_files(spark, out).collect()]
     assert len(taken) == len(set(taken)) == feed.select("source_file").distinct().count()
+
+
+def test_streaming_jobs_read_tables_of_many_files(spark, tmp_path):
+    source, many = sf_dir("sf0.001"), str(tmp_path)
+    for name in ("deliveries", "delivery_feed"):
+        table = spark.read.parquet(f"{source}/{name}.parquet")
+        parts = table.repartition(3, "source_file") if name == "delivery_feed" else table.repartition(3)
+        parts.write.parquet(f"{many}/{name}.parquet")
+    for job in (jobs.streaming_season_stats, jobs.late_row_capture, jobs.streaming_dedup, jobs.feed_file_stream):
+        assert_same_rows(rows_of(job(spark, many)), rows_of(job(spark, source)))
