@@ -168,13 +168,16 @@ def near_duplicates(
     offers = members.where("node <> leader").groupBy("node", "leader").count()
     first = offers.groupBy("node").agg(F.max_by("leader", "count").alias("v")).withColumnRenamed("node", "u")
     # Links to leaders serve as groups at first; a node without one is a group of its own.
+    # Pairs that an earlier round compared are not compared again.
     stars, rounds = check(first), 0
     while True:
         joined = stars.select(F.col("u").alias("node"), F.col("v").alias("component"))
         groups = members.join(joined, "node", "left").select(
             "bucket", "node", F.coalesce("component", "node").alias("component")
         )
-        links = check(_across(groups, rounds, HAND if rounds else FIRST_HAND))
+        pairs = _across(groups, rounds, HAND if rounds else FIRST_HAND)
+        pairs = saved(pairs.join(compared, ["u", "v"], "left_anti")) if rounds else saved(pairs)
+        links, compared = check(pairs), pairs if not rounds else compared.union(pairs)
         if rounds and links.isEmpty():
             break
         stars, rounds = settled_stars(stars.union(links)), rounds + 1
