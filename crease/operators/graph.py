@@ -56,7 +56,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_steps: int = 1_
             F.col("a.node").alias("node"),
             F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
         )
-        new = _cut(hop, step)
+        new = _cut(hop, step) if step % CHECKPOINT_EVERY == 0 else hop.cache()
         changed = (
             new.alias("n")
             .join(labels.alias("o"), "node")

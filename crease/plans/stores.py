@@ -34,15 +34,16 @@ def write_delivery_store(
 
     Dynamic partition overwrite replaces exactly the (competition, year)
     folders present in ``d`` and leaves every other folder as it was; a NULL
-    year is stored in Spark's default partition and reads back as NULL. The
-    write does not shuffle: each task sorts its own rows by the partition
-    columns and writes one file per partition it holds.
+    year is stored in Spark's default partition and reads back as NULL. Rows are
+    rebalanced by the partition columns first: a small partition becomes one file,
+    and a large one is split between tasks.
 
     Returns one row per partition written with the number of rows stored in
     it, counted by reading the table back.
     """
     (
-        d.write.mode("overwrite")
+        d.hint("rebalance", *STORE_PARTITIONS)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(*STORE_PARTITIONS)

@@ -323,7 +323,7 @@ def run_season_stats(stream: DataFrame, location: str) -> None:
 
 
 def read_season_stats(spark: SparkSession, location: str) -> DataFrame:
-    return read_published(spark, location, "season_stats", SEASON_SCHEMA)
+    return read_published(spark, location, "season_stats", SEASON_SCHEMA).orderBy(F.asc_nulls_first("year"))
 
 
 # Exact repeats dropped from the stream.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 from pyspark.sql import Window
@@ -45,3 +46,9 @@ def test_upsert_keeps_the_newest_revision_in_any_order(spark, scratch):
     stores.upsert_match_sheets(spark, other, older)
     stores.upsert_match_sheets(spark, other, late_first)
     assert_same_rows(rows_of(stores.upsert_match_sheets(spark, other, mi)), expected)
+
+
+def test_small_partitions_are_single_files(spark, scratch):
+    d = spark.read.parquet(f"{sf_dir('sf0.001')}/deliveries.parquet").repartition(16)
+    partitions = stores.write_delivery_store(d, f"{scratch}/store").count()
+    assert len(glob.glob(f"{scratch}/store/*/*/*.parquet")) == partitions
