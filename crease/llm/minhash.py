@@ -7,16 +7,17 @@ then confirmed on the full sets, and confirmed links are joined into groups.
 
 A bucket may hold a large part of the corpus, so pairs are not formed freely.
 First each document is compared with one promising partner among its buckets'
-leaders, which already joins most groups. After that only pairs whose ends are
-still in different groups are formed: all of them in small buckets, while large
-ones are dealt into small hands, anew in every round and for every band, until a
-round finds no more links. Documents with equal sets count once.
+leaders, then with a random one in each bucket, which joins most groups. After
+that every pair of a bucket whose ends are still in different groups is compared,
+in packets of documents, and only pairs that look alike become rows. Documents
+with equal sets count once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +34,10 @@ ROWS = 6
 #: The share of equal minima may stray this far below the true similarity: over 5 standard deviations.
 SLACK = 0.13
 
-#: Members of a bucket that are compared with each other in one round, about. Over all bands
-#: a document in a large group meets hundreds of others, of which one link is enough to join it.
-HAND = 16
-#: The same for the first round, which joins most of what is left to documents with many links.
-FIRST_HAND = 2
+#: Members of a bucket that are compared with each other at random, about, before all others are.
+HAND = 2
+#: Members of a bucket that are sent to a task together, about.
+PACKET = 512
 
 _order = np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)
 FACTORS = (mix(_order) | np.uint64(1)).astype(np.uint32)[:, None]
@@ -124,6 +124,67 @@ def likely_pairs(pairs: DataFrame, signatures: DataFrame, threshold: float) -> D
     return map_batches(joined, compare, "u long, v long, alike double")
 
 
+def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Share of equal minima of each signature in ``a`` with each in ``b``."""
+    if len(a) * len(b) <= 1024:
+        return (a[:, None] == b).mean(axis=2)
+    equal = np.zeros((len(a), len(b)), dtype=np.uint16)
+    for x, y in zip(a.T.copy(), b.T.copy()):
+        equal += x[:, None] == y
+    return equal / a.shape[1]
+
+
+def open_pairs(groups: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """All pairs ``u``, ``v`` that share a bucket, not a component, and whose minima agree well.
+
+    ``groups`` has ``bucket``, ``node`` and ``component``. Linked sets differ in size
+    by a bounded factor, so members meet only those of their own level of size and
+    the next. Each level is cut into packets, and every two packets meet in a task.
+    """
+    spread = groups.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"))
+    # A little wider than the factor, so that rounding never puts linked sets two levels apart.
+    width = log(100 / min(percent, 99)) * (1 + 1e-9)
+    level = F.floor(F.log("n_shingles") / width).alias("level")
+    members = saved(
+        groups.join(spread.where("a < b").select("bucket"), "bucket")
+        .join(nodes.select("node", level, "signature"), "node")
+    )
+    parts = members.groupBy("bucket", "level").agg(F.ceil(F.count("*") / PACKET).alias("parts"))
+    packets = (
+        members.join(parts, ["bucket", "level"])
+        .groupBy("bucket", "level", F.pmod(F.xxhash64("node"), "parts").alias("part"))
+        .agg(
+            F.min("component").alias("low"), F.max("component").alias("high"),
+            F.collect_list(F.struct("node", "component", "signature")).alias("packet"),
+        )
+    )
+    left, right = (packets.select("bucket", "level", *[F.col(c).alias(c + n) for c in ("part", "low", "high", "packet")]) for n in "uv")
+    left = left.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("up")).withColumn("level", F.col("level") + F.col("up"))
+    met = left.join(right, ["bucket", "level"]).where(
+        "(up = 1 or partu <= partv) and least(lowu, lowv) < greatest(highu, highv)"
+    )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for same, *sides in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                (u, cu, a), (v, cv, b) = (_unpacked(side.values) for side in sides)
+                likely = (_alike(a, b) >= percent / 100 - SLACK) & (cu[:, None] != cv)
+                i, j = np.nonzero(likely & (u[:, None] < v) if same else likely)
+                if len(i):
+                    ends = np.minimum(u[i], v[j]), np.maximum(u[i], v[j])
+                    yield pa.record_batch([pa.array(e) for e in ends], names=["u", "v"])
+
+    same = F.expr("up = 0 and partu = partv")
+    return map_batches(met.select(same.alias("same"), "packetu", "packetv"), compare, "u long, v long").distinct()
+
+
+def _unpacked(packet: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Nodes, components and signatures of a packet."""
+    node, component, signature = packet.flatten()
+    rows = np.frombuffer(b"".join(signature.to_pylist()), np.uint8).reshape(len(packet), -1)
+    return node.to_numpy(), component.to_numpy(), rows
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Pairs ``u``, ``v`` whose full shingle sets have the similarity asked for."""
 
@@ -156,7 +217,7 @@ def near_duplicates(
     order = F.struct(F.isnull("key").alias("missing"), "key", "row_id")
     sets = saved(rows.where("n_shingles > 0").groupBy("set_id").agg(F.min(order).alias("first")))
     nodes = rows.join(sets.select("first.row_id"), "row_id").select(
-        F.col("row_id").alias("node"), "key", "text_id", "bands", "signature"
+        F.col("row_id").alias("node"), "key", "text_id", "n_shingles", "bands", "signature"
     )
 
     members = _shared_buckets(nodes.select("node", F.explode("bands").alias("bucket")))
@@ -168,20 +229,14 @@ def near_duplicates(
     offers = members.where("node <> leader").groupBy("node", "leader").count()
     first = offers.groupBy("node").agg(F.max_by("leader", "count").alias("v")).withColumnRenamed("node", "u")
     # Links to leaders serve as groups at first; a node without one is a group of its own.
-    # Pairs that an earlier round compared are not compared again.
-    stars, rounds = check(first), 0
-    while True:
-        joined = stars.select(F.col("u").alias("node"), F.col("v").alias("component"))
-        groups = members.join(joined, "node", "left").select(
-            "bucket", "node", F.coalesce("component", "node").alias("component")
-        )
-        pairs = _across(groups, rounds, HAND if rounds else FIRST_HAND)
-        pairs = saved(pairs.join(compared, ["u", "v"], "left_anti")) if rounds else saved(pairs)
-        links, compared = check(pairs), pairs if not rounds else compared.union(pairs)
-        if rounds and links.isEmpty():
-            break
-        stars, rounds = settled_stars(stars.union(links)), rounds + 1
-
+    stars = check(first)
+    dealt = saved(_across(_grouped(members, stars)))
+    stars = settled_stars(stars.union(check(dealt)))
+    # Pairs that were dealt are not compared again.
+    rest = saved(open_pairs(_grouped(members, stars), nodes, percent).join(dealt, ["u", "v"], "left_anti"))
+    stars = settled_stars(stars.union(saved(confirmed(rest, texts, shingle, percent))))
+
+    joined = stars.select(F.col("u").alias("node"), F.col("v").alias("component"))
     member = sets.select("set_id", "first", F.col("first.row_id").alias("node")).join(joined, "node", "left")
     member = member.withColumn("component", F.coalesce("component", "node"))
     heads = member.groupBy("component").agg(F.min("first").alias("head"))
@@ -211,17 +266,25 @@ def _texts(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
     return docs.join(wanted, same).select("node", "text")
 
 
-def _across(groups: DataFrame, seed: int, hand_size: int) -> DataFrame:
-    """Pairs of nodes that share a hand of a bucket and are in different components."""
+def _grouped(members: DataFrame, stars: DataFrame) -> DataFrame:
+    """Members of buckets with the component that ``stars`` puts them in, by default their own."""
+    joined = stars.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    return members.join(joined, "node", "left").select(
+        "bucket", "node", F.coalesce("component", "node").alias("component")
+    )
+
+
+def _across(groups: DataFrame) -> DataFrame:
+    """Pairs of nodes that share a hand of a bucket, dealt at random, and are in different components."""
     spread = groups.groupBy("bucket").agg(
-        F.min("component").alias("a"), F.max("component").alias("b"), F.ceil(F.count("*") / hand_size).alias("hands")
+        F.min("component").alias("a"), F.max("component").alias("b"), F.ceil(F.count("*") / HAND).alias("hands")
     )
-    hand = F.pmod(F.xxhash64(F.lit(seed), "bucket", "node"), F.col("hands")).alias("hand")
+    hand = F.pmod(F.xxhash64("bucket", "node"), F.col("hands")).alias("hand")
     open_ = saved(groups.join(spread.where("a < b"), "bucket").select("bucket", hand, "node", "component"))
     left, right = (
         open_.select("bucket", "hand", F.col("node").alias(n), F.col("component").alias(f"c{n}")) for n in "uv"
     )
-    return left.join(right, ["bucket", "hand"]).where("cu < cv").select("u", "v").distinct()
+    return left.join(right, ["bucket", "hand"]).where("u < v and cu <> cv").select("u", "v").distinct()
 
 
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

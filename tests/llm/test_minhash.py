@@ -66,6 +66,19 @@ def test_groups_match_comparing_all_pairs(spark):
     assert sum(r.keep for r in out) == len(set(label.values()))
 
 
+def test_single_links_in_a_large_passage_group(spark):
+    rng = random.Random(5)
+    passage = [f"p{i}" for i in range(104)]
+    own = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    texts = [" ".join(passage + own(40)) for _ in range(3000)]
+    linked = [1500, 1700, 1900, 2100, 2300, 2500, 2900]
+    texts[linked[0]] = " ".join(passage)
+    for i in linked[1:]:
+        texts[i] = " ".join(passage + own(20))
+    out = near_duplicates(spark.createDataFrame(enumerate(texts), "doc_id long, text string").repartition(4)).collect()
+    assert {r.doc_id: r.component_id for r in out} == {i: linked[0] if i in linked else i for i in range(len(texts))}
+
+
 def test_repeated_and_missing_keys(spark):
     text = "a b c d e f g h"
     rows = [(None, text), (4, text), (4, text), (4, "x y z"), (None, None), (None, "only one of these here")]
