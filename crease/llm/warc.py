@@ -128,7 +128,10 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages and list what the archive holds for each of them."""
+    """Archive all pages and list what the archive holds for each of them.
+
+    ``record_digest`` is the SHA-1 of the whole record, rebuilt from the archive.
+    """
     table, folder = pages(spark, data_dir), fresh_folder(spark, "archive")
     write_archive(table, folder)
     kind = table.schema["page_id"].dataType
@@ -138,4 +141,5 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("payload_sha1").alias("payload_digest"),
         "record_type",
         F.col("refers_to").cast(kind).alias("refers_to"),
+        F.sha1("record").alias("record_digest"),
     )

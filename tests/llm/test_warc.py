@@ -51,6 +51,9 @@ def test_the_largest_key_answers_for_equal_payloads(spark, table, scratch):
     assert {r.page_id for r in shared if r.record_type == "response"} == {9}
     assert all(r.refers_to == (9 if r.record_type == "revisit" else None) for r in rows)
     assert all(re.fullmatch("[0-9a-f]{40}", r.payload_digest) for r in rows)
+    write_archive(spark.read.parquet(f"{scratch}/pages.parquet"), f"{scratch}/archive")
+    records = read_archive(spark, f"{scratch}/archive").select("record").collect()
+    assert sorted(r.record_digest for r in rows) == sorted(sha1(r.record).hexdigest() for r in records)
 
 
 def test_a_damaged_payload_is_noticed(spark, table, scratch):
