@@ -2,8 +2,9 @@
 
 A page is read into a tree of blocks. Each paragraph passes points for its length
 and commas to the elements around it, and links lower an element's score. The best
-element and siblings that score well are the article. Menus, adverts and other
-furniture are left out by tag or by the words in their class, id and role.
+element and its siblings are the article; beside an article element, only siblings
+that score well are. Menus, adverts and other furniture are left out by tag or by the
+words in their class, id and role.
 """
 
 from __future__ import annotations
@@ -62,7 +63,7 @@ ENDED_BY = {
 COMMAS = re.compile("[,،、，]")
 #: A paragraph's points shrink by this on the way to each further ancestor.
 SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-#: A sibling belongs to the article from this share of the best score on.
+#: A sibling of an article element belongs to it from this share of the best score on.
 SIBLING_SHARE = 0.2
 #: Above this share of linked characters, a list or box is a menu.
 MOSTLY_LINKS = 0.5
@@ -210,9 +211,9 @@ def extract_text(html: str) -> str:
     kept = [False] * len(elements)
     for place, e in enumerate(elements):
         beside = e.parent == elements[best].parent and (
-            e.score >= SIBLING_SHARE * top
-            if e.tag not in PARAGRAPHS
-            else elements[best].tag != "article" and e.linked <= MOSTLY_LINKS * e.size
+            e.linked <= MOSTLY_LINKS * e.size
+            if elements[best].tag != "article"
+            else e.tag not in PARAGRAPHS and e.score >= SIBLING_SHARE * top
         )
         menu = e.tag not in PARAGRAPHS and e.linked > MOSTLY_LINKS * e.size
         inside = place > 0 and kept[e.parent]

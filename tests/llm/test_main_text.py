@@ -44,3 +44,9 @@ def test_page_table(spark, scratch):
     text = PAGES["furniture goes"][1]
     assert found == sorted([(1, "u", text, len(text)), (1, "u", "", 0), (None, None, "é", 1)], key=repr)
     assert with_main_text(pages.limit(0)).count() == 0
+
+
+def test_a_short_section_beside_a_long_one_stays():
+    long = "".join(f"<p>Sentence {i}, with a clause, and one more, to make it long enough.</p>" for i in range(12))
+    page = f"<body><div><section>{long}</section><section><p>Short note.</p></section></div></body>"
+    assert extract_text(page).splitlines()[-1] == "Short note."
