@@ -72,9 +72,12 @@ class Texts:
         np.cumsum(letters[self.bytes] * _power("up", len(self.bytes)), out=h[1:])
         return h
 
-    def words(self, letters: np.ndarray = LETTERS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hash and length of every word, and the place of each text's first word (one more at the end)."""
-        gap = SPACE[self.bytes]
+    def word_places(self, gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start and end of every word, and the number of each text's first word (one more at the end).
+
+        ``gaps`` tells of each byte whether it separates words.
+        """
+        gap = gaps[self.bytes]
         edge = np.ones(len(gap) + 1, dtype=bool)
         edge[1:-1] = gap[:-1]
         edge[self.starts] = True
@@ -82,9 +85,17 @@ class Texts:
         edge[:-1] = gap
         edge[self.ends] = True
         last = np.flatnonzero(~gap & edge[1:]) + 1
+        return first, last, np.append(np.searchsorted(first, self.starts), len(first))
+
+    def word_hashes(self, first: np.ndarray, last: np.ndarray, letters: np.ndarray = LETTERS) -> np.ndarray:
+        """Hash of every word from its start and end."""
         h = self.prefix_hashes(letters)
-        hashes = mix((h[last] - h[first]) * _power("down", len(h))[first] + (last - first).astype(np.uint64))
-        return hashes, last - first, np.append(np.searchsorted(first, self.starts), len(first))
+        return mix((h[last] - h[first]) * _power("down", len(h))[first] + (last - first).astype(np.uint64))
+
+    def words(self, letters: np.ndarray = LETTERS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hash and length of every word, and the number of each text's first word (one more at the end)."""
+        first, last, texts = self.word_places()
+        return self.word_hashes(first, last, letters), last - first, texts
 
 
 def blocks(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[tuple[pa.RecordBatch, Texts]]:
