@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.llm.corpus import saved
@@ -39,13 +39,12 @@ def settled_stars(edges: DataFrame) -> DataFrame:
     edges = edges.select("u", "v").where("u <> v")
     before = None
     while True:
-        seen = Observation()
-        stars = _small_star(_large_star(edges)).where("u <> v").distinct()
-        total = F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("total")
-        edges = saved(stars.observe(seen, F.count("*").alias("n"), total))
-        if seen.get == before:
+        edges = saved(_small_star(_large_star(edges)).where("u <> v").distinct())
+        total = F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))
+        seen = edges.agg(F.count("*"), total).first()
+        if seen == before:
             return edges
-        before = seen.get
+        before = seen
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
