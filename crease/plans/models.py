@@ -10,17 +10,17 @@ Matches whose id ends in 0 are held out for evaluation; the rest train.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crease.functions import count_where
-from crease.session import ensure_checkpoint_dir
+from crease.session import ensure_checkpoint_dir, fresh_dir
 
 SEED = 7
 UNKNOWN = "(unknown)"
@@ -43,6 +43,17 @@ def _empty(df: DataFrame) -> bool:
     return df.limit(1).count() == 0
 
 
+def _stored(model: PipelineModel, spark: SparkSession) -> PipelineModel:
+    """The model as read back from the shared folder.
+
+    A model fresh from training carries its training summary, and through it the session,
+    which cannot be sent to tasks once the session watches any query's metrics.
+    """
+    path = fresh_dir(spark, "model")
+    model.write().save(path)
+    return PipelineModel.load(path)
+
+
 def _category(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(UNKNOWN)).alias(name)
 
@@ -113,7 +124,7 @@ def first_innings_projection(d: DataFrame) -> DataFrame:
             ),
         ]
     ).fit(train.withColumn("actual_total", F.col("actual_total").cast("double")))
-    return model.transform(states.where(held_out())).select(
+    return _stored(model, d.sparkSession).transform(states.where(held_out())).select(
         "match_id",
         "runs_at_10",
         "wickets_at_10",
@@ -186,7 +197,7 @@ def chase_win_probability(d: DataFrame) -> DataFrame:
             LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01),
         ]
     ).fit(train.withColumn("label", F.col("chaser_won").cast("double")))
-    return model.transform(states.where(held_out())).select(
+    return _stored(model, d.sparkSession).transform(states.where(held_out())).select(
         "match_id",
         "over",
         "runs_needed",

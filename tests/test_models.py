@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from crease import jobs
@@ -45,6 +46,14 @@ def test_chase_probability_beats_win_share(spark, deliveries):
     assert 0.0 <= lo <= hi <= 1.0
 
 
+def test_models_score_while_the_session_watches_metrics(spark, deliveries):
+    watched = Observation()
+    spark.range(3).observe(watched, F.count("*").alias("n")).collect()
+    assert watched.get == {"n": 3}
+    assert models.chase_win_probability(deliveries).count() > 0
+    assert models.first_innings_projection(deliveries).count() > 0
+
+
 def test_player_roles_cover_every_player_once(spark):
     out = jobs.player_role_clusters(spark, sf_dir("odd"))
     d = spark.read.parquet(f"{sf_dir('odd')}/deliveries.parquet").where(
