@@ -36,8 +36,9 @@ SLACK = 0.13
 
 #: Members of a bucket that are compared with each other at random, about, before all others are.
 HAND = 2
-#: Members of a bucket that are sent to a task together, about.
+#: Members of a bucket that are sent to a task together, about, and their shingles.
 PACKET = 512
+PACKET_SHINGLES = 1 << 18
 
 _order = np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)
 FACTORS = (mix(_order) | np.uint64(1)).astype(np.uint32)[:, None]
@@ -134,55 +135,97 @@ def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return equal / a.shape[1]
 
 
-def open_pairs(groups: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """All pairs ``u``, ``v`` that share a bucket, not a component, and whose minima agree well.
+def open_pairs(groups: DataFrame, nodes: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """All pairs ``u``, ``v`` that share a bucket, not a component, and most of their shingles.
 
     ``groups`` has ``bucket``, ``node`` and ``component``. Linked sets differ in size
     by a bounded factor, so members meet only those of their own level of size and
-    the next. Each level is cut into packets, and every two packets meet in a task.
+    the next. Each level is cut into packets, and every two packets meet in a task of
+    their own. There, minima choose the pairs whose sets are compared, by 32 bits of each
+    shingle; the few pairs that pass are what leaves the task.
     """
     spread = groups.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"))
     # A little wider than the factor, so that rounding never puts linked sets two levels apart.
     width = log(100 / min(percent, 99)) * (1 + 1e-9)
     level = F.floor(F.log("n_shingles") / width).alias("level")
     members = saved(
-        groups.join(spread.where("a < b").select("bucket"), "bucket")
-        .join(nodes.select("node", level, "signature"), "node")
+        groups.join(spread.where("a < b").select("bucket"), "bucket").join(nodes.select("node", level, "n_shingles"), "node")
     )
-    parts = members.groupBy("bucket", "level").agg(F.ceil(F.count("*") / PACKET).alias("parts"))
-    packets = (
-        members.join(parts, ["bucket", "level"])
+    share = F.greatest(F.count("*") / PACKET, F.sum("n_shingles") / PACKET_SHINGLES)
+    parts = saved(members.groupBy("bucket", "level").agg(F.ceil(share).alias("parts")))
+    above = parts.select("bucket", (F.col("level") - 1).alias("level"), F.col("parts").alias("above"))
+    sets = _folded_sets(texts.join(members.select("node").distinct(), "node", "left_semi"), shingle)
+    packets = saved(
+        members.join(parts.join(above, ["bucket", "level"], "left"), ["bucket", "level"])
+        .join(nodes.select("node", "signature"), "node").join(sets, "node")
         .groupBy("bucket", "level", F.pmod(F.xxhash64("node"), "parts").alias("part"))
         .agg(
+            F.first("parts").alias("parts"), F.first("above").alias("above"),
             F.min("component").alias("low"), F.max("component").alias("high"),
-            F.collect_list(F.struct("node", "component", "signature")).alias("packet"),
+            F.collect_list(F.struct("node", "component", "signature", "shingles")).alias("packet"),
         )
     )
-    left, right = (packets.select("bucket", "level", *[F.col(c).alias(c + n) for c in ("part", "low", "high", "packet")]) for n in "uv")
-    left = left.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("up")).withColumn("level", F.col("level") + F.col("up"))
-    met = left.join(right, ["bucket", "level"]).where(
-        "(up = 1 or partu <= partv) and least(lowu, lowv) < greatest(highu, highv)"
-    )
+    partners = F.expr("""concat(
+        transform(sequence(part, parts - 1), p -> struct(level, p as part, p = part as same)),
+        if(above is null, array(), transform(sequence(0L, above - 1), p -> struct(level + 1 as level, p as part, false as same))))""")
+    left = packets.select("bucket", F.inline(partners), *[F.col(c).alias(f"{c}u") for c in ("low", "high", "packet")])
+    right = packets.select("bucket", "level", "part", *[F.col(c).alias(f"{c}v") for c in ("low", "high", "packet")])
+    met = left.join(right, ["bucket", "level", "part"]).where("least(lowu, lowv) < greatest(highu, highv)")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for same, *sides in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                (u, cu, a), (v, cv, b) = (_unpacked(side.values) for side in sides)
+                (u, cu, a, x), (v, cv, b, y) = (_unpacked(side.values) for side in sides)
                 likely = (_alike(a, b) >= percent / 100 - SLACK) & (cu[:, None] != cv)
-                i, j = np.nonzero(likely & (u[:, None] < v) if same else likely)
-                if len(i):
+                if same:
+                    likely &= u[:, None] < v
+                if likely.any():
+                    i, j = np.nonzero(likely & _share_most(x, y, percent))
                     ends = np.minimum(u[i], v[j]), np.maximum(u[i], v[j])
                     yield pa.record_batch([pa.array(e) for e in ends], names=["u", "v"])
 
-    same = F.expr("up = 0 and partu = partv")
-    return map_batches(met.select(same.alias("same"), "packetu", "packetv"), compare, "u long, v long").distinct()
+    return map_batches(met.select("same", "packetu", "packetv"), compare, "u long, v long").distinct()
+
+
+def _folded_sets(texts: DataFrame, shingle: int) -> DataFrame:
+    """The shingle set of each node's text, with 32 bits of each shingle."""
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, body in blocks(batches, 1):
+            sets = [np.unique((s >> np.uint64(32)).astype(np.uint32)).tobytes() for s in shingle_sets(body, shingle)]
+            yield pa.record_batch([part.column(0), pa.array(sets, pa.binary())], names=["node", "shingles"])
+
+    return map_batches(texts.select("node", "text"), fold, "node long, shingles binary")
 
 
-def _unpacked(packet: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Nodes, components and signatures of a packet."""
-    node, component, signature = packet.flatten()
+def _unpacked(packet: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Nodes, components, signatures and shingles of a packet."""
+    node, component, signature, shingles = packet.flatten()
     rows = np.frombuffer(b"".join(signature.to_pylist()), np.uint8).reshape(len(packet), -1)
-    return node.to_numpy(), component.to_numpy(), rows
+    return node.to_numpy(), component.to_numpy(), rows, [np.frombuffer(s, np.uint32) for s in shingles.to_pylist()]
+
+
+def _share_most(a: list[np.ndarray], b: list[np.ndarray], percent: int) -> np.ndarray:
+    """Whether each set in ``a`` and each in ``b`` can have the similarity asked for.
+
+    Two shingles are allowed for, in case some of a set's have the same 32 bits.
+    """
+    sizes = [np.array([len(s) for s in side]) for side in (a, b)]
+    flat = [np.concatenate(side) for side in (a, b)]
+    rows = [np.repeat(np.arange(len(n)), n) for n in sizes]
+    known = np.intersect1d(*flat)
+    places = [np.minimum(np.searchsorted(known, f), len(known) - 1) if len(known) else f[:0] for f in flat]
+    common = np.zeros((len(a), len(b)), dtype=np.float32)
+    for first in range(0, len(known), 4096):
+        held = []
+        for values, place, row, side in zip(flat, places, rows, (a, b)):
+            here = (known[place] == values) & (place >= first) & (place < first + 4096)
+            table = np.zeros((len(side), 4096), dtype=np.float32)
+            table[row[here], place[here] - first] = 1
+            held.append(table)
+        common += held[0] @ held[1].T
+    common += 2
+    return 100 * common >= percent * (sizes[0][:, None] + sizes[1] - common)
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -233,7 +276,7 @@ def near_duplicates(
     dealt = saved(_across(_grouped(members, stars)))
     stars = settled_stars(stars.union(check(dealt)))
     # Pairs that were dealt are not compared again.
-    rest = saved(open_pairs(_grouped(members, stars), nodes, percent).join(dealt, ["u", "v"], "left_anti"))
+    rest = saved(open_pairs(_grouped(members, stars), nodes, texts, shingle, percent).join(dealt, ["u", "v"], "left_anti"))
     stars = settled_stars(stars.union(saved(confirmed(rest, texts, shingle, percent))))
 
     joined = stars.select(F.col("u").alias("node"), F.col("v").alias("component"))
