@@ -11,13 +11,15 @@ Not all suffixes need to meet. Every string has an anchor, the short piece of it
 the smallest hash, so equal strings have equal anchors at equal places. Strings that
 follow each other mostly share their anchor and form a run. Runs that are equal as a
 whole are settled by a digest; only where an anchor occurs in different runs are their
-suffixes sorted. Anchors with very many runs are split between tasks, which then
-compare a digest of each different string.
+suffixes sorted. Where an anchor has too many different runs for one task, they are cut into
+pieces by the distance to the anchor. All strings of a piece share the text around the
+anchor, which makes a longer anchor that fewer runs have.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -30,7 +32,7 @@ from crease.llm.text_arrays import Texts, blocks, mix, scaled
 
 #: Length of an anchor in bytes, at most; strings shorter than twice this have shorter ones.
 ANCHOR = 32
-#: Runs of one anchor that one task sorts at a time, about.
+#: Different runs of one anchor that a task may sort together.
 RUNS_PER_SORT = 4096
 #: Bytes of runs that are sorted together.
 SORTED_BYTES = 1 << 20
@@ -161,17 +163,16 @@ class SuffixSorter:
 
 def repeated_strings(
     texts: Texts, anchor: np.ndarray, before: np.ndarray, length: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, np.ndarray]:
     """Find equal strings in different runs; each text is a run with its anchor's hash and place.
 
-    Returns, in text order, the first byte of every string, whether it occurs again,
-    and whether it is the first of its kind.
+    Returns, in text order, the first byte of every string and whether it occurs again.
     """
     n = texts.ends - texts.starts - length + 1
     run = np.repeat(np.arange(len(n)), n)
     offset = np.arange(len(run)) - np.repeat(np.cumsum(n) - n, n)
     starts, distance = texts.starts[run] + offset, before[run] - offset
-    repeated, leading = np.zeros(len(run), dtype=bool), np.ones(len(run), dtype=bool)
+    repeated = np.zeros(len(run), dtype=bool)
     order = np.lexsort((distance, anchor[run]))
     new = np.ones(len(order) + 1, dtype=bool)
     new[1:-1] = (np.diff(anchor[run][order]) != 0) | (np.diff(distance[order]) != 0)
@@ -185,63 +186,74 @@ def repeated_strings(
         again = sorter.equal_to_previous(ranked) & ~new
         string = np.searchsorted(starts, ranked)
         repeated[string] = again | np.append(again[1:], False)
-        leading[string] = ~again
-    return starts, repeated, leading
+    return starts, repeated
 
 
 def _sorted_runs(runs: DataFrame, length: int) -> DataFrame:
-    """Repeated stretches of runs that one task sorts together.
+    """Repeated stretches of runs, found by sorting the suffixes of each anchor's runs together.
 
-    ``runs`` has ``anchor``, ``part``, ``parts``, ``id``, ``start``, ``before``,
-    ``settled`` and ``body``. Returns ``id``, ``start`` and ``end``. Where an anchor
-    has several parts, there is also a row with a digest as ``string`` for each
-    different string, and ``open`` if it has not been found twice.
+    ``runs`` has ``anchor``, ``id``, ``start``, ``before``, ``settled`` and ``body``.
+    Returns ``id``, ``start`` and ``end`` for runs that are not settled.
     """
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches):
-            anchor, parts, start, before, settled = (
-                table.column(c).to_numpy(zero_copy_only=False) for c in ("anchor", "parts", "start", "before", "settled")
+            anchor, start, before, settled = (
+                table.column(c).to_numpy(zero_copy_only=False) for c in ("anchor", "start", "before", "settled")
             )
             texts = Texts(table.column("body"))
-            at, repeated, leading = repeated_strings(texts, anchor, before, length)
+            at, repeated = repeated_strings(texts, anchor, before, length)
             run = np.searchsorted(texts.starts, at, "right") - 1
             shift = start[run] - texts.starts[run]
             found = repeated & ~settled[run]
             linked = found[1:] & found[:-1] & (run[1:] == run[:-1])
             a, b = np.flatnonzero(found & ~np.append(False, linked)), np.flatnonzero(found & ~np.append(linked, False))
-            yield _stretches(table, run[a], (at + shift)[a], (at + shift)[b] + length, [None] * len(a), False)
-            some = np.flatnonzero(leading & (parts[run] > 1))
-            data = texts.bytes.tobytes()
-            strings = [blake2b(data[i : i + length], digest_size=16).digest() for i in at[some].tolist()]
-            single = ~repeated[some] & ~settled[run[some]]
-            yield _stretches(table, run[some], (at + shift)[some], (at + shift)[some] + length, strings, single)
+            ends = pa.array(((at + shift)[b] + length).astype(np.int32))
+            columns = [table.column("id").take(pa.array(run[a])), pa.array((at + shift)[a].astype(np.int32)), ends]
+            yield pa.record_batch(columns, names=["id", "start", "end"])
+
+    ordered = runs.repartition("anchor").sortWithinPartitions("anchor")
+    return map_batches(ordered, sort, "id binary, start int, end int")
 
-    ordered = runs.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
-    return map_batches(ordered, sort, "id binary, start int, end int, string binary, open boolean")
 
+def _longer_anchors(runs: DataFrame, length: int, width: int) -> DataFrame:
+    """Cut runs into pieces of at most ``width`` strings, anchored by the text that the strings share.
 
-def _stretches(table: pa.RecordBatch, run, start, end, strings, single) -> pa.RecordBatch:
-    columns = [
-        table.column("id").take(pa.array(run, pa.int64())),
-        pa.array(start.astype(np.int32)),
-        pa.array(end.astype(np.int32)),
-        pa.array(strings, pa.binary()),
-        pa.array(np.broadcast_to(single, len(run))),
-    ]
-    return pa.record_batch(columns, names=["id", "start", "end", "string", "open"])
+    Takes what :func:`_sorted_runs` takes; returns runs like :func:`_runs`, with ``settled``.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["id", "start", "n", "before", "anchor", "digest", "settled"]
+        for batch in batches:
+            pieces = []
+            for run in batch.to_pylist():
+                far, body = run["before"], run["body"]
+                nearest = far - (len(body) - length)
+                while far >= nearest:
+                    near = max(nearest, far // width * width)
+                    first, n = run["before"] - far, far - near + 1
+                    # Where the strings of this piece, were it complete, begin last and end first.
+                    last = run["before"] - far // width * width
+                    shared = body[last : last - width + 1 + length]
+                    anchor = _short_digest(b"%d %d:" % (width, far // width) + shared)
+                    digest = _short_digest(body[first : first + n + length - 1])
+                    pieces.append((run["id"], run["start"] + first, n, far, anchor, digest, run["settled"]))
+                    far = near - 1
+            if pieces:
+                kinds = [pa.binary(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.bool_()]
+                yield pa.record_batch([pa.array(c, kind) for c, kind in zip(zip(*pieces), kinds)], names=names)
+
+    return map_batches(runs, cut, "id binary, start int, n int, before int, anchor long, digest long, settled boolean")
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted rows in blocks of about :data:`SORTED_BYTES` that end where an anchor's part ends."""
+    """Sorted rows in blocks of about :data:`SORTED_BYTES` that end where an anchor's rows end."""
     held, size = [], 0
     for batch, texts in blocks(batches, 0):
-        keys = [batch.column(c).to_numpy() for c in ("anchor", "part")]
-        changes = np.flatnonzero((np.diff(keys[0]) != 0) | (np.diff(keys[1]) != 0)) + 1
-        if held:
-            last = [held[-1].column(c)[-1].as_py() for c in ("anchor", "part")]
-            if last != [keys[0][0], keys[1][0]]:
-                changes = np.append(0, changes)
+        anchor = batch.column("anchor").to_numpy()
+        changes = np.flatnonzero(np.diff(anchor)) + 1
+        if held and held[-1].column("anchor")[-1].as_py() != anchor[0]:
+            changes = np.append(0, changes)
         done = 0
         for change in changes.tolist():
             if size + texts.starts[change] - texts.starts[done] >= SORTED_BYTES:
@@ -285,33 +297,45 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     ``docs`` has ``id`` and ``text``; rows with equal ids must have equal texts.
     Returns ``id``, ``start`` and ``end`` in bytes; stretches may overlap.
     """
-    runs = _runs(docs, length)
+    runs = _runs(docs, length).withColumn("settled", F.lit(False))
+    width, spans = length, []
+    while True:
+        found, crowded = _settled_spans(docs, runs, length)
+        spans += found
+        if crowded is None:
+            return reduce(DataFrame.unionAll, spans)
+        width = -(-width // 4)
+        runs = saved(_longer_anchors(crowded, length, width))
+
+
+def _settled_spans(docs: DataFrame, runs: DataFrame, length: int) -> tuple[list[DataFrame], DataFrame | None]:
+    """Repeated stretches of runs, and the runs of anchors with too many different ones to sort, if any.
+
+    ``settled`` runs are known to be repeated as a whole.
+    """
     # Joined by a copy of the grouping key: Spark then shuffles both sides, and can split hot anchors.
     anchors = runs.groupBy("anchor").agg(
         F.max("anchor").alias("shared"), F.count("*").alias("times"), (F.min("digest") == F.max("digest")).alias("alike")
     )
     anchors = anchors.where("times > 1").drop("anchor")
     shared = saved(runs.join(anchors, F.col("anchor") == F.col("shared")).drop("shared"))
-    whole = F.col("start") + F.col("n") + length - 1
-    different = shared.where("not alike")
+    new = shared.where("not settled").withColumn("end", F.col("start") + F.col("n") + length - 1)
     place = F.struct("id", "start", "n", "before", "times")
-    bodies = saved(different.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.min(place).alias("at")))
-    copied = different.join(bodies.where("copies > 1").select("anchor", "digest"), ["anchor", "digest"])
-    parts = F.ceil(F.col("at.times") / RUNS_PER_SORT).cast("int")
-    listed = bodies.select(
-        "anchor", F.pmod("digest", parts).cast("int").alias("part"), parts.alias("parts"),
-        "at.id", "at.start", "at.n", "at.before", (F.col("copies") > 1).alias("settled"),
-    )
-    found = saved(_sorted_runs(_run_bodies(docs, listed, length), length))
-    strings = found.where("string is not null")
-    again = strings.groupBy("string").count().where("count > 1").select("string")
-    spread = strings.where("open").join(again, "string")
-    return (
-        shared.where("alike").select("id", "start", whole.alias("end"))
-        .union(copied.select("id", "start", whole.alias("end")))
-        .union(found.where("string is null").select("id", "start", "end"))
-        .union(spread.select("id", "start", "end"))
+    bodies = saved(
+        shared.where("not alike").groupBy("anchor", "digest")
+        .agg((F.max("settled") | (F.count("*") > 1)).alias("settled"), F.min(place).alias("at"))
     )
+    copied = new.where("not alike").join(bodies.where("settled").select("anchor", "digest"), ["anchor", "digest"])
+    spans = [rows.select("id", "start", "end") for rows in (new.where("alike"), copied)]
+    listed = bodies.select("anchor", "at.id", "at.start", "at.n", "at.before", "settled", "at.times")
+    busy = listed.where(F.col("times") > RUNS_PER_SORT).groupBy(F.col("anchor").alias("busy")).count()
+    busy = saved(busy.where(F.col("count") > RUNS_PER_SORT).select("busy"))
+    crowded = None
+    if not busy.isEmpty():
+        crowded = _run_bodies(docs, listed.join(busy, F.col("anchor") == F.col("busy")).drop("busy", "times"), length)
+        listed = listed.join(busy, F.col("anchor") == F.col("busy"), "left_anti")
+    spans.append(saved(_sorted_runs(_run_bodies(docs, listed.drop("times"), length), length)))
+    return spans, crowded
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 200) -> DataFrame:
