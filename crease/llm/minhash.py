@@ -125,45 +125,34 @@ def likely_pairs(pairs: DataFrame, signatures: DataFrame, threshold: float) -> D
     return map_batches(joined, compare, "u long, v long, alike double")
 
 
-def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Share of equal minima of each signature in ``a`` with each in ``b``."""
-    if len(a) * len(b) <= 1024:
-        return (a[:, None] == b).mean(axis=2)
-    equal = np.zeros((len(a), len(b)), dtype=np.uint16)
-    for x, y in zip(a.T.copy(), b.T.copy()):
-        equal += x[:, None] == y
-    return equal / a.shape[1]
-
-
 def open_pairs(groups: DataFrame, nodes: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """All pairs ``u``, ``v`` that share a bucket, not a component, and most of their shingles.
 
-    ``groups`` has ``bucket``, ``node`` and ``component``. Linked sets differ in size
-    by a bounded factor, so members meet only those of their own level of size and
-    the next. Each level is cut into packets, and every two packets meet in a task of
-    their own. There, minima choose the pairs whose sets are compared, by 32 bits of each
-    shingle; the few pairs that pass are what leaves the task.
+    ``groups`` has ``bucket``, ``node`` and ``component``. The members of a bucket meet in
+    one task, with 32 bits of each shingle; the few pairs that pass are what leaves it.
+    A bucket too large for that is cut into packets, every two of which meet. As linked
+    sets differ in size by a bounded factor, packets only meet those of their own level of
+    size and the next.
     """
     spread = groups.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"))
-    # A little wider than the factor, so that rounding never puts linked sets two levels apart.
-    width = log(100 / min(percent, 99)) * (1 + 1e-9)
-    level = F.floor(F.log("n_shingles") / width).alias("level")
     members = saved(
-        groups.join(spread.where("a < b").select("bucket"), "bucket").join(nodes.select("node", level, "n_shingles"), "node")
+        groups.join(spread.where("a < b").select("bucket"), "bucket").join(nodes.select("node", "n_shingles"), "node")
     )
     share = F.greatest(F.count("*") / PACKET, F.sum("n_shingles") / PACKET_SHINGLES)
-    parts = saved(members.groupBy("bucket", "level").agg(F.ceil(share).alias("parts")))
+    large = saved(members.groupBy("bucket").agg(share.alias("share")).where("share > 1").select("bucket"))
+    sets = saved(_folded_sets(texts.join(members.select("node").distinct(), "node", "left_semi"), shingle))
+    packet = F.collect_list(F.struct("node", "component", "shingles")).alias("packet")
+    whole = members.join(large, "bucket", "left_anti").join(sets, "node").groupBy("bucket").agg(packet)
+
+    # A little wider than the factor, so that rounding never puts linked sets two levels apart.
+    width = log(100 / min(percent, 99)) * (1 + 1e-9)
+    members = members.join(large, "bucket").withColumn("level", F.floor(F.log("n_shingles") / width))
+    parts = members.groupBy("bucket", "level").agg(F.ceil(share).alias("parts"))
     above = parts.select("bucket", (F.col("level") - 1).alias("level"), F.col("parts").alias("above"))
-    sets = _folded_sets(texts.join(members.select("node").distinct(), "node", "left_semi"), shingle)
-    packets = saved(
-        members.join(parts.join(above, ["bucket", "level"], "left"), ["bucket", "level"])
-        .join(nodes.select("node", "signature"), "node").join(sets, "node")
-        .groupBy("bucket", "level", F.pmod(F.xxhash64("node"), "parts").alias("part"))
-        .agg(
-            F.first("parts").alias("parts"), F.first("above").alias("above"),
-            F.min("component").alias("low"), F.max("component").alias("high"),
-            F.collect_list(F.struct("node", "component", "signature", "shingles")).alias("packet"),
-        )
+    packets = (
+        members.join(parts.join(above, ["bucket", "level"], "left"), ["bucket", "level"]).join(sets, "node")
+        .groupBy("bucket", "level", "parts", "above", F.pmod(F.xxhash64("node"), "parts").alias("part"))
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), packet)
     )
     partners = F.expr("""concat(
         transform(sequence(part, parts - 1), p -> struct(level, p as part, p = part as same)),
@@ -175,16 +164,14 @@ def open_pairs(groups: DataFrame, nodes: DataFrame, texts: DataFrame, shingle: i
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for same, *sides in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                (u, cu, a, x), (v, cv, b, y) = (_unpacked(side.values) for side in sides)
-                likely = (_alike(a, b) >= percent / 100 - SLACK) & (cu[:, None] != cv)
-                if same:
-                    likely &= u[:, None] < v
-                if likely.any():
-                    i, j = np.nonzero(likely & _share_most(x, y, percent))
+                (u, cu, a), (v, cv, b) = (_unpacked(side.values) for side in sides)
+                i, j = np.nonzero(_share_most(a, b, percent) & (cu[:, None] != cv) & (not same or u[:, None] < v))
+                if len(i):
                     ends = np.minimum(u[i], v[j]), np.maximum(u[i], v[j])
                     yield pa.record_batch([pa.array(e) for e in ends], names=["u", "v"])
 
-    return map_batches(met.select("same", "packetu", "packetv"), compare, "u long, v long").distinct()
+    pairs = whole.select(F.lit(True).alias("same"), F.col("packet").alias("packetu"), F.col("packet").alias("packetv"))
+    return map_batches(pairs.union(met.select("same", "packetu", "packetv")), compare, "u long, v long").distinct()
 
 
 def _folded_sets(texts: DataFrame, shingle: int) -> DataFrame:
@@ -198,11 +185,10 @@ def _folded_sets(texts: DataFrame, shingle: int) -> DataFrame:
     return map_batches(texts.select("node", "text"), fold, "node long, shingles binary")
 
 
-def _unpacked(packet: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Nodes, components, signatures and shingles of a packet."""
-    node, component, signature, shingles = packet.flatten()
-    rows = np.frombuffer(b"".join(signature.to_pylist()), np.uint8).reshape(len(packet), -1)
-    return node.to_numpy(), component.to_numpy(), rows, [np.frombuffer(s, np.uint32) for s in shingles.to_pylist()]
+def _unpacked(packet: pa.StructArray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Nodes, components and shingles of a packet."""
+    node, component, shingles = packet.flatten()
+    return node.to_numpy(), component.to_numpy(), [np.frombuffer(s, np.uint32) for s in shingles.to_pylist()]
 
 
 def _share_most(a: list[np.ndarray], b: list[np.ndarray], percent: int) -> np.ndarray:

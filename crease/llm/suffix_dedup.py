@@ -212,18 +212,19 @@ def _sorted_runs(runs: DataFrame, length: int) -> DataFrame:
             columns = [table.column("id").take(pa.array(run[a])), pa.array((at + shift)[a].astype(np.int32)), ends]
             yield pa.record_batch(columns, names=["id", "start", "end"])
 
-    ordered = runs.repartition("anchor").sortWithinPartitions("anchor")
+    rows = runs.select("body", "anchor", "id", "start", "before", "settled")
+    ordered = rows.repartition("anchor").sortWithinPartitions("anchor")
     return map_batches(ordered, sort, "id binary, start int, end int")
 
 
 def _longer_anchors(runs: DataFrame, length: int, width: int) -> DataFrame:
     """Cut runs into pieces of at most ``width`` strings, anchored by the text that the strings share.
 
-    Takes what :func:`_sorted_runs` takes; returns runs like :func:`_runs`, with ``settled``.
+    Takes what :func:`_sorted_runs` takes; returns runs like :func:`_runs`, with ``settled`` and ``body``.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["id", "start", "n", "before", "anchor", "digest", "settled"]
+        names = ["id", "start", "n", "before", "anchor", "digest", "settled", "body"]
         for batch in batches:
             pieces = []
             for run in batch.to_pylist():
@@ -236,14 +237,14 @@ def _longer_anchors(runs: DataFrame, length: int, width: int) -> DataFrame:
                     last = run["before"] - far // width * width
                     shared = body[last : last - width + 1 + length]
                     anchor = _short_digest(b"%d %d:" % (width, far // width) + shared)
-                    digest = _short_digest(body[first : first + n + length - 1])
-                    pieces.append((run["id"], run["start"] + first, n, far, anchor, digest, run["settled"]))
+                    piece = body[first : first + n + length - 1]
+                    pieces.append((run["id"], run["start"] + first, n, far, anchor, _short_digest(piece), run["settled"], piece))
                     far = near - 1
             if pieces:
-                kinds = [pa.binary(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.bool_()]
+                kinds = [pa.binary(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.bool_(), pa.binary()]
                 yield pa.record_batch([pa.array(c, kind) for c, kind in zip(zip(*pieces), kinds)], names=names)
 
-    return map_batches(runs, cut, "id binary, start int, n int, before int, anchor long, digest long, settled boolean")
+    return map_batches(runs, cut, "id binary, start int, n int, before int, anchor long, digest long, settled boolean, body binary")
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -299,17 +300,15 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     """
     runs = _runs(docs, length).withColumn("settled", F.lit(False))
     width, spans = length, []
-    while True:
-        found, crowded = _settled_spans(docs, runs, length)
-        spans += found
-        if crowded is None:
-            return reduce(DataFrame.unionAll, spans)
+    while runs is not None:
         width = -(-width // 4)
-        runs = saved(_longer_anchors(crowded, length, width))
+        found, runs = _settled_spans(docs, runs, length, width)
+        spans += found
+    return reduce(DataFrame.unionAll, spans)
 
 
-def _settled_spans(docs: DataFrame, runs: DataFrame, length: int) -> tuple[list[DataFrame], DataFrame | None]:
-    """Repeated stretches of runs, and the runs of anchors with too many different ones to sort, if any.
+def _settled_spans(docs: DataFrame, runs: DataFrame, length: int, width: int) -> tuple[list[DataFrame], DataFrame | None]:
+    """Repeated stretches of runs; and, of anchors with too many different ones to sort, runs of up to ``width`` strings.
 
     ``settled`` runs are known to be repeated as a whole.
     """
@@ -320,22 +319,26 @@ def _settled_spans(docs: DataFrame, runs: DataFrame, length: int) -> tuple[list[
     anchors = anchors.where("times > 1").drop("anchor")
     shared = saved(runs.join(anchors, F.col("anchor") == F.col("shared")).drop("shared"))
     new = shared.where("not settled").withColumn("end", F.col("start") + F.col("n") + length - 1)
-    place = F.struct("id", "start", "n", "before", "times")
+    columns = [c for c in ("id", "start", "n", "before", "times", "body") if c in runs.columns or c == "times"]
     bodies = saved(
         shared.where("not alike").groupBy("anchor", "digest")
-        .agg((F.max("settled") | (F.count("*") > 1)).alias("settled"), F.min(place).alias("at"))
+        .agg((F.max("settled") | (F.count("*") > 1)).alias("settled"), F.min(F.struct(*columns)).alias("at"))
     )
     copied = new.where("not alike").join(bodies.where("settled").select("anchor", "digest"), ["anchor", "digest"])
     spans = [rows.select("id", "start", "end") for rows in (new.where("alike"), copied)]
-    listed = bodies.select("anchor", "at.id", "at.start", "at.n", "at.before", "settled", "at.times")
-    busy = listed.where(F.col("times") > RUNS_PER_SORT).groupBy(F.col("anchor").alias("busy")).count()
-    busy = saved(busy.where(F.col("count") > RUNS_PER_SORT).select("busy"))
-    crowded = None
-    if not busy.isEmpty():
-        crowded = _run_bodies(docs, listed.join(busy, F.col("anchor") == F.col("busy")).drop("busy", "times"), length)
-        listed = listed.join(busy, F.col("anchor") == F.col("busy"), "left_anti")
-    spans.append(saved(_sorted_runs(_run_bodies(docs, listed.drop("times"), length), length)))
-    return spans, crowded
+    many = bodies.where(F.col("at.times") > RUNS_PER_SORT).groupBy("anchor").agg(F.count("*").alias("runs"))
+    crowded = saved(many.where(F.col("runs") > RUNS_PER_SORT).select("anchor", F.lit(True).alias("crowded")))
+    listed = bodies.select("anchor", "settled", *[f"at.{c}" for c in columns if c != "times"])
+    listed = listed.join(crowded, "anchor", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False)))
+    if "body" not in columns:
+        listed = _run_bodies(docs, listed, length)
+    found = _sorted_runs(listed.where("not crowded"), length)
+    if crowded.isEmpty():
+        return [*spans, saved(found)], None
+    # Both parts are written at once, so that Spark shuffles the texts only once.
+    cut = _longer_anchors(listed.where("crowded"), length, width)
+    both = saved(found.unionByName(cut, allowMissingColumns=True))
+    return [*spans, both.where("anchor is null").select("id", "start", "end")], both.where("anchor is not null").drop("end")
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 200) -> DataFrame:
