@@ -25,8 +25,10 @@ from crease.plans import (
     stores,
     views,
 )
+from crease.plans.report_state import report_values
 from crease.session import fresh_dir
 from crease.sources import tables
+from crease.sources.snapshots import Snapshots
 from crease.streaming import feed_files, live, publishing
 from crease.streaming.sources import table_stream
 
@@ -397,6 +399,21 @@ def incremental_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.current_row_counts(spark, out)
 
 
+def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = fresh_dir(spark, "live-dashboard")
+    dashboard = Snapshots(spark, f"{out}/dashboard")
+    publishing.run_incremental_publish(
+        _delivery_stream(spark, data_dir), f"{out}/reports", lambda reports: publishing.publish_dashboard(reports, dashboard)
+    )
+    return publishing.dashboard_counts(dashboard)
+
+
+def feed_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = tables.delivery_feed(spark, data_dir)
+    store = ingest.feed_to_reports(_d(spark, data_dir), feed, fresh_dir(spark, "nightly-reports"))
+    return report_values(publishing.published_reports(store))
+
+
 # Learned models.
 def first_innings_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.first_innings_projection(_d(spark, data_dir))

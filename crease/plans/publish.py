@@ -7,17 +7,23 @@ produces the data behind every chart and card.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import TypeVar
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.plans import views
+from crease.plans.report_state import report_states, reports_from_states
 from crease.plans.reports import REPORTS
 from crease.schema import REPORT_INPUT_COLUMNS
+from crease.session import ensure_checkpoint_dir
 from crease.sources.report_io import read_report, report_path, write_report
 
+T, R = TypeVar("T"), TypeVar("R")
+
 
 def missing_columns(d: DataFrame, required=REPORT_INPUT_COLUMNS) -> list[str]:
     present = set(d.columns)
@@ -40,26 +46,24 @@ def _row_counts(spark: SparkSession, location: str, names, label: str) -> DataFr
     return reduce(DataFrame.unionAll, parts)
 
 
-def publish_reports(d: DataFrame, location: str, persist: bool = True) -> DataFrame:
+def publish_reports(d: DataFrame, location: str) -> DataFrame:
     """Write the thirteen reports under ``location`` and return their row counts.
 
-    Only the thirteen columns the reports read are kept, so the scan is pruned
-    to them; with ``persist`` that narrow projection is cached once (memory,
-    spilling to disk) and shared by the thirteen writes. The returned manifest
-    counts the rows actually written, by reading each output back.
+    The deliveries are summed up first, in one pass for each of four small states that hold
+    all that the reports need; the reports are then computed and written side by side. The
+    counts are those of the rows written, by reading each output back.
     """
     check_report_input(d)
-    narrow = d.select(*REPORT_INPUT_COLUMNS)
-    if persist:
-        narrow = narrow.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for name, build in REPORTS.items():
-            write_report(build(narrow), location, name)
-    finally:
-        if persist:
-            narrow.unpersist()
-    spark = d.sparkSession
-    return _row_counts(spark, location, REPORTS, "report")
+    ensure_checkpoint_dir(d.sparkSession)
+    states = dict(side_by_side(lambda item: (item[0], item[1].checkpoint()), report_states(d).items()))
+    side_by_side(lambda item: write_report(item[1], location, item[0]), reports_from_states(states).items())
+    return _row_counts(d.sparkSession, location, REPORTS, "report")
+
+
+def side_by_side(work: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Do several small Spark jobs at the same time, so that the cluster is not idle between them."""
+    with ThreadPoolExecutor(8) as pool:
+        return list(pool.map(work, items))
 
 
 def read_reports(spark: SparkSession, location: str) -> dict[str, DataFrame]:
@@ -73,7 +77,11 @@ def dashboard_data(
     """The data behind every chart and card of the dashboard, by dataset name."""
     views.check_top_n(n_batters)
     views.check_top_n(n_bowlers)
-    r = read_reports(spark, location)
+    return dashboard_datasets(read_reports(spark, location), n_batters, n_bowlers)
+
+
+def dashboard_datasets(r: dict[str, DataFrame], n_batters: int = 15, n_bowlers: int = 15) -> dict[str, DataFrame]:
+    """The twelve datasets of the dashboard from the reports by name."""
     return {
         "kpi_cards": views.kpi_cards(r["summary_metrics"]),
         "wicket_type_share": views.wicket_type_share(r["wicket_kinds"]),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from crease.plans.quality import dedupe_deliveries
 from crease.sources.match_sheets import current_sheets
-from crease.sources.snapshots import SnapshotTable
+from crease.sources.snapshots import Snapshots
 
 STORE_PARTITIONS = ("competition", "year")
 
@@ -79,9 +79,15 @@ def upsert_match_sheets(spark: SparkSession, location: str, batch: DataFrame) ->
     The merged table is written as a new complete version, so readers see the
     old table or the new one, never a mix. Returns the new current table.
     """
-    table = SnapshotTable(spark, location)
-    table.write(merge_sheets(table.read(), batch))
-    return table.read()
+    return merge_into_store(Snapshots(spark, location), batch)
+
+
+def merge_into_store(store: Snapshots, batch: DataFrame) -> DataFrame:
+    """Merge match sheets into the table ``current_matches`` of a store; returns it."""
+    before = store.latest()
+    current = store.read("current_matches", batch.schema, before) if before.tables else None
+    after = store.add(before, {}, {"current_matches": store.write(merge_sheets(current, batch), "current_matches")})
+    return store.read("current_matches", batch.schema, after)
 
 
 # Reference SQL: the cleaned table is the distinct rows of the input.
