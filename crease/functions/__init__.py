@@ -11,6 +11,7 @@ from crease.functions.metrics import (
     strike_rate,
     sum_or_null,
 )
+from crease.functions.student import student_t
 
 __all__ = [
     "count_where",
@@ -21,5 +22,6 @@ __all__ = [
     "python_round_1",
     "ratio",
     "strike_rate",
+    "student_t",
     "sum_or_null",
 ]

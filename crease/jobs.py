@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crease.plans import (
     approx,
+    conform,
+    fielding,
     ingest,
     innings,
     matches,
@@ -151,6 +153,14 @@ def _mi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Match-level analytics.
+def venue_par_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matches.venue_par_scores(_d(spark, data_dir))
+
+
+def fielding_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fielding.fielding_records(_d(spark, data_dir))
+
+
 def innings_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.innings_totals(_d(spark, data_dir))
 
@@ -323,6 +333,13 @@ def ingest_delivery_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def conform_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = fresh_dir(spark, "corrected-deliveries")
+    rows = conform.conform_deliveries(_d(spark, data_dir), _mi(spark, data_dir))
+    rows.write.parquet(table)
+    return spark.read.schema(rows.schema).parquet(table)
+
+
 # Approximate analytics.
 def approx_distinct_batters(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_distinct_batters(_d(spark, data_dir))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.functions import count_where, ratio
+from crease.functions import count_where, ratio, student_t
 from crease.operators.common import most_frequent, share_within, two_sides
 from crease.plans.reports import is_wicket
 from crease.sources.match_sheets import current_sheets
@@ -129,6 +129,23 @@ def venue_scoring(d: DataFrame) -> DataFrame:
     )
 
 
+def venue_par_scores(d: DataFrame) -> DataFrame:
+    """Par first-innings score per venue and season, with the 95% confidence band of the mean.
+
+    One innings gives no band. Innings without any known run are left out.
+    """
+    totals = (
+        d.where("innings = 1 and match_id is not null")
+        .groupBy("venue", "season", "match_id").agg(F.sum("runs_total").cast("double").alias("total"))
+        .where("total is not null")
+    )
+    pars = totals.groupBy("venue", "season").agg(
+        F.count("*").alias("innings"), F.avg("total").alias("par"), F.stddev_samp("total").alias("spread")
+    )
+    band = student_t(F.col("innings") - 1) * F.col("spread") / F.sqrt("innings")
+    return pars.select("venue", "season", "innings", "par", (F.col("par") - band).alias("low"), (F.col("par") + band).alias("high"))
+
+
 def player_of_match_awards(match_info: DataFrame) -> DataFrame:
     """Player-of-the-match awards per name, with the date of the latest one."""
     return (
