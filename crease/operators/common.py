@@ -10,8 +10,8 @@ def latest_per_key(df: DataFrame, key: str, order_col: str, columns=None) -> Dat
     """For every ``key``, the row with the highest ``order_col``.
 
     Expressed as ``max_by`` over a struct of the row, an aggregate Spark runs
-    partially before the shuffle, so a key with many versions costs one row
-    per task rather than a sort of all its versions. With ``columns`` only
+    partially before the shuffle, so a key with many versions sends one row
+    per task. Tasks sort their rows by key for it. With ``columns`` only
     those (plus the key and the order column) enter the struct, so the scan
     reads only them; Spark does not prune fields inside the struct by itself.
     """
@@ -26,9 +26,28 @@ def latest_per_key(df: DataFrame, key: str, order_col: str, columns=None) -> Dat
     )
 
 
-def most_frequent(c: str) -> Column:
-    """The non-NULL value seen on most rows, ties going to the smallest value."""
-    return F.mode(F.col(c), True)
+def frequent_values(df: DataFrame, keys: list[str], column: str) -> DataFrame:
+    """For every key, the non-NULL value of a text column seen on most rows; ties go to the smallest.
+
+    Values are counted first, which needs no sort; only the counts are then compared.
+    """
+    counts = df.where(F.col(column).isNotNull()).groupBy(*keys, column).agg(F.count("*").alias("_n"))
+    return counts.groupBy(*keys).agg(_most_frequent(column))
+
+
+def _most_frequent(column: str) -> Column:
+    value = F.when(F.col(column).isNotNull(), F.struct(-F.col("_n"), F.col(column).alias("value")))
+    return F.min(value)["value"].alias(column)
+
+
+def sums_with_value(df: DataFrame, keys: list[str], column: str, sums: dict[str, Column]) -> DataFrame:
+    """Sums and counts by key, with the most frequent value of a text column.
+
+    The rows are first summed up by key and value, so that text is compared only among the
+    few values of a key. ``sums`` has aggregates that add up, by name.
+    """
+    by_value = df.groupBy(*keys, column).agg(F.count("*").alias("_n"), *[a.alias(name) for name, a in sums.items()])
+    return by_value.groupBy(*keys).agg(_most_frequent(column), *[F.sum(name).alias(name) for name in sums])
 
 
 def share_within(count_col: str, *partition_cols: str) -> Column:

@@ -11,20 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions import count_where, ratio, student_t
-from crease.operators.common import most_frequent, share_within, two_sides
+from crease.operators.common import share_within, sums_with_value, two_sides
 from crease.plans.reports import is_wicket
 from crease.sources.match_sheets import current_sheets
 
 
 def innings_totals(d: DataFrame) -> DataFrame:
     """Scorecard totals per match innings: runs with extras, wickets, balls, extras."""
-    return d.groupBy("match_id", "innings").agg(
-        most_frequent("batting_team").alias("batting_team"),
-        F.sum("runs_total").alias("runs"),
-        count_where(is_wicket()).alias("wickets"),
-        F.sum("valid_ball").alias("legal_balls"),
-        F.sum("runs_extras").alias("extras"),
-    )
+    sums = {
+        "runs": F.sum("runs_total"),
+        "wickets": count_where(is_wicket()),
+        "legal_balls": F.sum("valid_ball"),
+        "extras": F.sum("runs_extras"),
+    }
+    return sums_with_value(d, ["match_id", "innings"], "batting_team", sums)
 
 
 MARGIN_PATTERN = r"^([0-9]+) (run|runs|wicket|wickets)\z"
@@ -198,9 +198,10 @@ def match_reconciliation(match_info: DataFrame, d: DataFrame) -> DataFrame:
     )
     per_match = (
         d.where(F.col("match_id").isNotNull())
+        .groupBy("match_id", "toss_decision").agg(F.count(F.lit(1)).alias("rows"))
         .groupBy("match_id")
         .agg(
-            F.count(F.lit(1)).alias("delivery_rows"),
+            F.sum("rows").alias("delivery_rows"),
             F.min("toss_decision").alias("toss_lo"),
             F.max("toss_decision").alias("toss_hi"),
         )

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crease.functions import count_where
+from crease.operators.common import frequent_values, sums_with_value
 from crease.session import ensure_checkpoint_dir, fresh_dir
 
 SEED = 7
@@ -75,17 +76,18 @@ def ten_over_states(d: DataFrame) -> DataFrame:
     """
     first = d.where((F.col("innings") == 1) & F.col("match_id").isNotNull())
     early = F.col("over").between(0, 9)
+    sums = {
+        "runs_at_10": F.sum(F.when(early, F.col("runs_total"))),
+        "wickets_at_10": count_where(early & F.col("wicket_kind").isNotNull()),
+        "actual_total": F.sum("runs_total"),
+        "null_runs": count_where(F.col("runs_total").isNull()),
+        "over_9_rows": count_where(F.col("over") == 9),
+    }
+    # Summed up by the text columns first, so that text is compared among a few rows a match.
     return (
-        first.groupBy("match_id")
-        .agg(
-            F.sum(F.when(early, F.col("runs_total"))).cast("bigint").alias("runs_at_10"),
-            count_where(early & F.col("wicket_kind").isNotNull()).alias("wickets_at_10"),
-            F.sum("runs_total").cast("bigint").alias("actual_total"),
-            count_where(F.col("runs_total").isNull()).alias("null_runs"),
-            count_where(F.col("over") == 9).alias("over_9_rows"),
-            F.min("venue").alias("venue"),
-            F.min("competition").alias("competition"),
-        )
+        first.groupBy("match_id", "venue", "competition").agg(*[a.alias(name) for name, a in sums.items()])
+        .groupBy("match_id")
+        .agg(*[F.sum(name).alias(name) for name in sums], F.min("venue").alias("venue"), F.min("competition").alias("competition"))
         .where((F.col("null_runs") == 0) & (F.col("over_9_rows") > 0))
         .select(
             "match_id",
@@ -143,13 +145,10 @@ def chase_states(d: DataFrame) -> DataFrame:
         .agg((F.coalesce(F.sum("runs_total"), F.lit(0)) + 1).cast("bigint").alias("target"))
     )
     chase = keyed.where(F.col("innings") == 2)
-    outcome = (
-        keyed.groupBy("match_id")
-        .agg(F.min("match_won_by").alias("winner"))
-        .join(chase.groupBy("match_id").agg(F.min("batting_team").alias("chaser")), "match_id")
-        .where(F.col("winner").isNotNull())
-        .select("match_id", F.coalesce(F.col("winner") == F.col("chaser"), F.lit(False)).alias("chaser_won"))
-    )
+    # Teams are spelled differently on a few rows; the most frequent spelling counts.
+    winner, chaser = frequent_values(keyed, ["match_id"], "match_won_by"), sums_with_value(chase, ["match_id"], "batting_team", {})
+    chaser_won = F.coalesce(F.col("match_won_by") == F.col("batting_team"), F.lit(False))
+    outcome = winner.join(chaser, "match_id").select("match_id", chaser_won.alias("chaser_won"))
     overs = chase.where(F.col("over").isNotNull()).groupBy("match_id", "over").agg(
         F.coalesce(F.sum("runs_total"), F.lit(0)).alias("runs"),
         count_where(F.col("wicket_kind").isNotNull()).alias("wickets"),

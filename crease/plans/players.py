@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions import count_where, economy, ratio
-from crease.operators.common import most_frequent
+from crease.operators.common import frequent_values, sums_with_value
 from crease.plans.reports import is_wicket
 
 
@@ -38,7 +38,6 @@ def batter_season_stats(d: DataFrame) -> DataFrame:
         d.where(F.col("batter_id").isNotNull())
         .groupBy("batter_id", "year")
         .agg(
-            most_frequent("batter").alias("batter"),
             F.count_distinct("match_id", "innings").alias("innings"),
             F.sum("runs_batter").alias("runs"),
             F.sum("valid_ball").alias("balls"),
@@ -46,8 +45,9 @@ def batter_season_stats(d: DataFrame) -> DataFrame:
             count_where(F.col("runs_batter") == 6).alias("sixes"),
         )
     )
-    outs = _dismissals(d, ["year"])
-    j = _null_safe_join(batting, outs, ["batter_id", "year"], "left")
+    keys = ["batter_id", "year"]
+    names = frequent_values(d.where(F.col("batter_id").isNotNull()), keys, "batter")
+    j = _null_safe_join(_null_safe_join(batting, names, keys, "left"), _dismissals(d, ["year"]), keys, "left")
     return j.select(
         "batter_id",
         "year",
@@ -64,18 +64,14 @@ def batter_season_stats(d: DataFrame) -> DataFrame:
 
 def bowler_season_stats(d: DataFrame) -> DataFrame:
     """Bowling record per ``(bowler_id, year)``."""
-    return (
-        d.where(F.col("bowler_id").isNotNull())
-        .groupBy("bowler_id", "year")
-        .agg(
-            most_frequent("bowler").alias("bowler"),
-            F.sum("valid_ball").alias("balls"),
-            F.sum("runs_bowler").alias("runs_conceded"),
-            count_where(is_wicket()).alias("wickets"),
-            count_where((F.col("valid_ball") == 1) & (F.col("runs_bowler") == 0)).alias("dot_balls"),
-        )
-        .withColumn("economy", economy(F.col("runs_conceded"), F.col("balls")))
-    )
+    sums = {
+        "balls": F.sum("valid_ball"),
+        "runs_conceded": F.sum("runs_bowler"),
+        "wickets": count_where(is_wicket()),
+        "dot_balls": count_where((F.col("valid_ball") == 1) & (F.col("runs_bowler") == 0)),
+    }
+    record = sums_with_value(d.where(F.col("bowler_id").isNotNull()), ["bowler_id", "year"], "bowler", sums)
+    return record.withColumn("economy", economy(F.col("runs_conceded"), F.col("balls")))
 
 
 # Dismissal kinds not credited to the bowler.
@@ -125,17 +121,14 @@ def batter_bowler_matchups(d: DataFrame) -> DataFrame:
 def batting_innings(d: DataFrame) -> DataFrame:
     """One scorecard line per batter per match innings, with whether they were out."""
     keys = ["match_id", "innings", "batter_id"]
-    lines = (
-        d.where(F.col("match_id").isNotNull() & F.col("innings").isNotNull() & F.col("batter_id").isNotNull())
-        .groupBy(*keys)
-        .agg(
-            most_frequent("batter").alias("batter"),
-            F.sum("runs_batter").alias("runs"),
-            F.sum("valid_ball").alias("balls"),
-            count_where(F.col("runs_batter") == 4).alias("fours"),
-            count_where(F.col("runs_batter") == 6).alias("sixes"),
-        )
-    )
+    sums = {
+        "runs": F.sum("runs_batter"),
+        "balls": F.sum("valid_ball"),
+        "fours": count_where(F.col("runs_batter") == 4),
+        "sixes": count_where(F.col("runs_batter") == 6),
+    }
+    keyed = d.where(F.col("match_id").isNotNull() & F.col("innings").isNotNull() & F.col("batter_id").isNotNull())
+    lines = sums_with_value(keyed, keys, "batter", sums)
     outs = (
         _dismissals(d.where(F.col("match_id").isNotNull() & F.col("innings").isNotNull()),
                     ["match_id", "innings"], "n_out")
@@ -176,15 +169,10 @@ def highest_innings(innings: DataFrame, limit: int = 50) -> DataFrame:
 def best_bowling_figures(d: DataFrame, limit: int = 50) -> DataFrame:
     """The ``limit`` best single-innings bowling figures: most wickets, fewest runs."""
     keys = ["match_id", "innings", "bowler_id"]
+    keyed = d.where(F.col("match_id").isNotNull() & F.col("innings").isNotNull() & F.col("bowler_id").isNotNull())
+    sums = {"wickets": count_where(is_wicket()), "runs_conceded": F.sum("runs_bowler"), "balls": F.sum("valid_ball")}
     return (
-        d.where(F.col("match_id").isNotNull() & F.col("innings").isNotNull() & F.col("bowler_id").isNotNull())
-        .groupBy(*keys)
-        .agg(
-            most_frequent("bowler").alias("bowler"),
-            count_where(is_wicket()).alias("wickets"),
-            F.sum("runs_bowler").alias("runs_conceded"),
-            F.sum("valid_ball").alias("balls"),
-        )
+        sums_with_value(keyed, keys, "bowler", sums)
         .orderBy(
             F.desc("wickets"),
             F.asc_nulls_last("runs_conceded"),
@@ -290,11 +278,8 @@ def country_leaderboard(players: DataFrame, d: DataFrame) -> DataFrame:
 
 def batter_rank_by_season(d: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` run scorers of each season, ranked 1..k by runs then id."""
-    per = (
-        d.where(F.col("batter_id").isNotNull())
-        .groupBy("year", "batter_id")
-        .agg(F.sum("runs_batter").alias("runs"), most_frequent("batter").alias("batter"))
-    )
+    runs = {"runs": F.sum("runs_batter")}
+    per = sums_with_value(d.where(F.col("batter_id").isNotNull()), ["year", "batter_id"], "batter", runs)
     w = Window.partitionBy("year").orderBy(F.desc_nulls_last("runs"), F.asc("batter_id"))
     return (
         per.withColumn("rank", F.row_number().over(w))
