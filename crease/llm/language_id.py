@@ -8,6 +8,7 @@ it and one character shorter otherwise.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +20,17 @@ from crease.llm.corpus import documents, map_batches, saved
 from crease.llm.text_arrays import blocks
 
 UNKNOWN = "und"
-#: Labelled documents that the model learns from, about; more are sampled down by a hash of their key.
+#: Labelled documents that the model learns from, about. Languages share them evenly, and
+#: those with more than their share are sampled down by a hash of the key.
 TRAINING_DOCUMENTS = 20_000
-#: Most frequent words and n-grams that the model keeps.
+#: Words and n-grams that the model keeps, the most frequent ones of each language alike.
 WORDS = 60_000
 GRAMS = 40_000
 LONGEST_GRAM = 4
 #: The score of a text is the certainty that this many of its words would give.
 SCORED_WORDS = 10
 #: Words that a Python worker remembers.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 
 
 class LanguageModel:
@@ -91,11 +93,14 @@ class LanguageModel:
 
 
 def _frequencies(counts: DataFrame, unit: str, keep: int, languages: list[str]) -> dict[str, np.ndarray]:
-    """Smoothed log frequencies of the ``keep`` most frequent units in each language."""
+    """Smoothed log frequencies of the ``keep`` most frequent units, as many from each language."""
     totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
+    share = keep // max(1, len(languages))
+    common = reduce(DataFrame.unionAll, [
+        counts.where(F.col("lang") == lang).orderBy(F.desc("n"), unit).limit(share).select(unit) for lang in languages
+    ]).distinct() if languages else counts.select(unit)
     listed = F.map_from_entries(F.collect_list(F.struct("lang", "n")))
-    most = counts.groupBy(unit).agg(F.sum("n").alias("total"), listed.alias("seen"))
-    rows = most.orderBy(F.desc("total"), unit).limit(keep).collect()
+    rows = counts.join(common, unit).groupBy(unit).agg(listed.alias("seen")).orderBy(unit).collect()
     size = np.array([totals[x] for x in languages]) + 0.5 * max(1, len(rows))
     return {r[unit]: np.log((np.array([r.seen.get(x, 0) for x in languages]) + 0.5) / size) for r in rows}
 
@@ -107,8 +112,10 @@ def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "l
     of their key and text. The model has a bounded number of words and n-grams.
     """
     known = labelled.select(F.col(f"`{lang}`").alias("lang"), F.col(f"`{text}`").alias("text"), F.col(f"`{key}`").alias("key"))
-    share = max(1, known.where("lang is not null").count() // TRAINING_DOCUMENTS)
-    sample = known.where(F.col("lang").isNotNull() & (F.pmod(F.xxhash64("key"), F.lit(share)) == 0))
+    sizes = {r["lang"]: r["count"] for r in known.where("lang is not null").groupBy("lang").count().collect()}
+    each = max(1, TRAINING_DOCUMENTS // max(1, len(sizes)))
+    one_in = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, max(1, n // each))]) if sizes else None
+    sample = known.where(F.pmod(F.xxhash64("key"), one_in[F.col("lang")]) == 0) if sizes else known.limit(0)
     words = F.explode(F.split(F.regexp_replace(F.lower("text"), r"[^\p{L}]+", " "), " "))
     words = saved(
         sample.select("lang", words.alias("word")).where("word <> ''").groupBy("lang", "word").agg(F.count("*").alias("n"))

@@ -41,7 +41,7 @@ BLOCKS = PARAGRAPHS | set(
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold article text. A header counts as furniture only outside an article.
 FURNITURE = set(
-    "nav footer aside form menu dialog search button select label svg math canvas audio video object noscript template".split()
+    "nav footer aside form menu dialog search button select label svg canvas audio video object noscript template".split()
 )
 #: Words in a class, id or role that mark page furniture.
 FURNITURE_WORDS = set(
@@ -53,6 +53,10 @@ FURNITURE_WORDS = set(
     "share sharing social related recommended recommendations newsletter subscribe subscription signup login "
     "search form hidden".split()
 )
+#: Words that may stand beside those; in an article, any other word makes it the name of a section.
+PLAIN_WORDS = set("bar block box button buttons container content icons inner item items link links list panel posts row section wrap wrapper".split())
+#: Words that mark furniture around an article, but often a part of it inside.
+ARTICLE_WORDS = {"header", "form", "search"}
 #: With these, a class describes the page around the furniture: ``has-sidebar``.
 ABOUT_THE_PAGE = {"has", "with", "no"}
 #: Elements that a new one of the same group ends, unless one of the last group lies between.
@@ -63,9 +67,7 @@ ENDED_BY = {
 COMMAS = re.compile("[,،、，]")
 #: A paragraph's points shrink by this on the way to each further ancestor.
 SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-#: A sibling of an article element belongs to it from this share of the best score on.
-SIBLING_SHARE = 0.2
-#: Above this share of linked characters, a list or box is a menu.
+#: Above this share of linked characters, a list or box outside an article is a menu.
 MOSTLY_LINKS = 0.5
 
 
@@ -76,6 +78,7 @@ class Element:
     tag: str
     parent: int
     dropped: bool
+    in_article: bool = False
     score: float = 0.0
     size: int = 0
     linked: int = 0
@@ -89,14 +92,21 @@ class Page:
     texts: list[tuple[int, str, int]] = field(default_factory=list)
 
 
-def _is_furniture(tag: str, attributes: str) -> bool:
+def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in FURNITURE:
         return True
     if not attributes.strip() or tag in ("html", "body", "main", "article") and "comment" not in attributes.lower():
         return False
     names = " ".join(NAMES.findall(attributes))
-    words = set(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", names).lower()))
-    return bool(words & FURNITURE_WORDS and not words & ABOUT_THE_PAGE) or bool(HIDDEN.search(attributes))
+    if HIDDEN.search(attributes):
+        return True
+    names = re.sub("([a-z])([A-Z])", r"\1-\2", names).lower()
+    if in_article:
+        marks = FURNITURE_WORDS - ARTICLE_WORDS
+        named = (set(re.findall("[a-z]+", name)) for name in names.replace('"', " ").replace("'", " ").split())
+        return any(words & marks and words <= marks | PLAIN_WORDS for words in named)
+    words = set(re.findall("[a-z]+", names))
+    return bool(words & FURNITURE_WORDS and not words & ABOUT_THE_PAGE)
 
 
 def read_page(html: str) -> Page:
@@ -147,9 +157,10 @@ def read_page(html: str) -> Page:
         if tag == "hr":
             continue
         _, parent, in_link, skipped = opened[-1]
-        furniture = _is_furniture(tag, found["attributes"])
+        in_article = page.elements[parent].in_article
+        furniture = _is_furniture(tag, found["attributes"], in_article)
         if block:
-            page.elements.append(Element(tag, parent, furniture))
+            page.elements.append(Element(tag, parent, furniture, in_article or tag == "article"))
             parent = len(page.elements) - 1
         opened.append((tag, parent, in_link or tag == "a", skipped or furniture and not block))
     if not opened[-1][3]:
@@ -166,10 +177,8 @@ def _drop_furniture(elements: list[Element]) -> None:
             while place > 0 and place not in around:
                 around.add(place)
                 place = elements[place].parent
-    in_article = [False] * len(elements)
     for place, e in enumerate(elements[1:], 1):
-        in_article[place] = in_article[e.parent] or e.tag == "article"
-        furniture = e.dropped or e.tag == "header" and not in_article[place]
+        furniture = e.dropped or e.tag == "header" and not e.in_article
         e.dropped = elements[e.parent].dropped or furniture and place not in around
 
 
@@ -203,21 +212,15 @@ def extract_text(html: str) -> str:
     _drop_furniture(elements)
     _score(page)
     best = max(range(len(elements)), key=lambda i: (not elements[i].dropped, elements[i].score))
-    top = elements[best].score
     place = best
     while place > 0 and elements[place].tag != "article":
         place = elements[place].parent
     best = place or best
     kept = [False] * len(elements)
     for place, e in enumerate(elements):
-        beside = e.parent == elements[best].parent and (
-            e.linked <= MOSTLY_LINKS * e.size
-            if elements[best].tag != "article"
-            else e.tag not in PARAGRAPHS and e.score >= SIBLING_SHARE * top
-        )
-        menu = e.tag not in PARAGRAPHS and e.linked > MOSTLY_LINKS * e.size
-        inside = place > 0 and kept[e.parent]
-        kept[place] = place == best or not e.dropped and not menu and (inside or beside)
+        menu = e.tag not in PARAGRAPHS and e.linked > MOSTLY_LINKS * e.size and not e.in_article
+        part = place > 0 and (kept[e.parent] or e.parent == elements[best].parent)
+        kept[place] = place == best or part and not e.dropped and not menu
     return "\n".join(text for place, text, _ in page.texts if kept[place] and not elements[place].dropped)
 
 

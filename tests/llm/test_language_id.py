@@ -1,8 +1,11 @@
 import random
+from zlib import crc32
 
 import pytest
 
-from crease.llm.language_id import train_language_model, with_language
+from crease.llm import language_id
+from crease.llm.language_id import identified_documents, train_language_model, with_language
+from tests.conftest import sf_dir
 
 ENDINGS = {"aa": ["ing", "tion", "ed"], "bb": ["heit", "ung", "lich"], "cc": ["eaux", "ment", "elle"]}
 
@@ -43,3 +46,23 @@ def test_nothing_to_learn_from(spark):
     model = train_language_model(empty)
     assert with_language(spark.createDataFrame([("some text",)], "text string"), model).first().lang_pred == "und"
     assert with_language(empty, model).count() == 0
+
+
+def test_a_rare_language_keeps_its_words(spark, monkeypatch):
+    for name, value in (("TRAINING_DOCUMENTS", 60), ("WORDS", 300), ("GRAMS", 300)):
+        monkeypatch.setattr(language_id, name, value)
+    rng = random.Random(8)
+    rows = [(i, " ".join(word(rng, "aa") for _ in range(60)), "aa") for i in range(2000)]
+    rows += [(5000 + i, " ".join(word(rng, "bb") for _ in range(60)), "bb") for i in range(8)]
+    model = train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    texts = [(lang, " ".join(word(rng, lang) for _ in range(20))) for lang in ("aa", "bb") * 40]
+    out = with_language(spark.createDataFrame(texts, "lang string, text string"), model).collect()
+    assert all(r.lang == r.lang_pred for r in out)
+
+
+def test_held_out_documents_are_told_by_the_others(spark):
+    out = identified_documents(spark, sf_dir("sf0.01")).collect()
+    given = {r.doc_id: r.lang for r in spark.read.parquet(f"{sf_dir('sf0.01')}/documents.parquet").collect()}
+    assert {r.doc_id: r.held_out for r in out} == {i: crc32(str(i).encode()) % 5 == 0 for i in given}
+    right = [r.lang_pred == given[r.doc_id] for r in out if r.held_out]
+    assert sum(right) >= 0.95 * len(right)

@@ -19,6 +19,14 @@ PAGES = {
         "<form><p>Your name, please</p></form></body>",
         f"{ARTICLE}\n{ARTICLE}",
     ),
+    "titles, formulas, source lists and sections of an article": (
+        f"<body><article><header class='entry-header'><h1>A title</h1></header><p>{ARTICLE}</p>"
+        "<p>So <math><mi>a</mi><mo>=</mo><mn>2</mn></math> holds.</p><div id='social-history'><p>Society.</p></div>"
+        "<section class='form-and-function'><p>Shape.</p></section><ul><li><a href=b>Source one</a><li><a href=c>Source two</a></ul>"
+        "<div class='share-buttons'><p>Tell others</p></div><div class='related posts'><p>More like this</p></div></article>"
+        "<p>A closing paragraph.</p><div class='comments'><p>First!</p></div></body>",
+        f"A title\n{ARTICLE}\nSo a=2 holds.\nSociety.\nShape.\nSource one\nSource two\nA closing paragraph.",
+    ),
     "plain text": ("just text < 5", "just text < 5"),
     "empty": ("", ""),
     "only a menu": ("<nav><p>Home</p></nav>", ""),
