@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from crease.llm.corpus import SPACES, documents
 
 #: Last characters of a line of prose.
-LINE_ENDS = (".", "!", "?", ":", ";", "…", '"', "'", "”", "’", "»", ")", "。", "！", "？")
+LINE_ENDS = (".", "!", "?", ":", ";", "…", '"', "'", "”", "’", "»", ")", "。", "！", "？", "؟", "۔", "।", "॥", "።", "։", "」", "』")
 #: Marks that prose seldom uses: shouted or symbolic punctuation, and the
 #: characters that set apart the entries of a menu.
 MARKS = r"[!?]{2}|[#*$%&<>]{2}|[|»›•·]"
@@ -57,12 +57,13 @@ def word_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     ``n_words`` and ``word_chars`` count words and their characters,
     ``n_symbols`` counts ``# * $ % & | < >``, ``n_dup_lines`` lines with a word
     that equal an earlier line, and ``n_repeat_words`` words inside three-word
-    windows that the text holds twice or more. Null counts as empty text.
+    windows that the text holds twice or more. Null counts as empty text. An existing
+    column ``stats`` is replaced.
 
-    Windows are compared as hashes packed with their position into one integer
-    and sorted within the row, so long texts cost ``n log n``.
+    Windows are compared by 64-bit hashes, sorted with their positions within the
+    row, so long texts cost ``n log n``.
     """
-    kept = [F.col(f"`{c}`") for c in docs.columns]
+    kept = [F.col(f"`{c}`") for c in docs.columns if c != "stats"]
     whole = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     step = docs.select(
         F.struct(*kept).alias("row"),
@@ -80,24 +81,20 @@ def word_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
         ).alias("lines"),
         F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"),
     )
-    # The low bits hold the position, as many as the text's length needs.
-    step = step.select("*", F.length(F.bin(F.col("n"))).alias("bits"))
-    packed = F.expr(
+    hashed = F.expr(
         "sort_array(transform(slice(hashes, 1, greatest(n - 2, 0)), (h, i) -> "
-        "shiftleft(xxhash64(h, get(hashes, i + 1), get(hashes, i + 2)), bits) | i))"
+        "struct(xxhash64(h, get(hashes, i + 1), get(hashes, i + 2)) as w, i)))"
     )
-    step = step.select("row", "n", "word_chars", "n_symbols", "lines", "bits", packed.alias("windows"))
+    step = step.select("row", "n", "word_chars", "n_symbols", "lines", hashed.alias("windows"))
     step = step.withColumn(
         "repeated",
         F.expr(
-            "sort_array(transform(filter(windows, (w, i) -> "
-            "shiftright(w, bits) <=> shiftright(get(windows, i - 1), bits) or "
-            "shiftright(w, bits) <=> shiftright(get(windows, i + 1), bits)), "
-            "w -> w & (shiftleft(1L, bits) - 1)))"
+            "sort_array(transform(filter(windows, (x, i) -> "
+            "x.w <=> get(windows, i - 1).w or x.w <=> get(windows, i + 1).w), x -> x.i))"
         ),
     )
     covered = F.expr(
-        "aggregate(transform(repeated, (p, i) -> least(3L, coalesce(get(repeated, i + 1) - p, 3L))),"
+        "aggregate(transform(repeated, (p, i) -> least(3, coalesce(get(repeated, i + 1) - p, 3))),"
         " 0L, (total, x) -> total + x)"
     )
     return step.select(

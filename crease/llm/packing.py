@@ -93,7 +93,7 @@ def tokenized_pieces(
     themselves as ``ids``. Null and empty texts are one piece that holds only the
     separator.
     """
-    extra = {"ids": pa.list_(pa.int64())} if with_ids else {}
+    extra = {"ids": pa.list_(pa.int32())} if with_ids else {}
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_tokens(vocabulary)
@@ -104,7 +104,7 @@ def tokenized_pieces(
                 for piece, at in enumerate(range(0, len(ids), 4 * length)):
                     part = ids[at : at + 4 * length]
                     source.append(i)
-                    listed = [np.frombuffer(part, dtype="<u4")] if with_ids else []
+                    listed = [np.frombuffer(part, dtype="<i4")] if with_ids else []
                     rows.append((piece, at // 4, len(part) // 4, zlib.crc32(part), *listed))
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), (PIECES | extra).values())]
             if rows:
@@ -115,7 +115,7 @@ def tokenized_pieces(
         F.monotonically_increasing_id().alias("row_id"), F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text")
     )
     kind = rows.schema["key"].dataType.simpleString()
-    columns = "piece int, start long, length long, ids_crc32 long" + ", ids array<long>" * with_ids
+    columns = "piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
     return map_batches(rows, cut, f"row_id long, key {kind}, {columns}")
 
 

@@ -32,8 +32,8 @@ ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 SYMBOLS = len(ALPHABET) + 1
 #: Strings that are scored: long runs of the characters of keys and digests.
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
-#: Natural log of the odds at which a token counts as random.
-MIN_RATIO = 14.0
+#: A token counts as random from this log-likelihood ratio on, per pair of characters.
+MIN_RATIO = 1.6
 #: Observations that a character's overall frequency counts for in each pair's estimate.
 PRIOR_WEIGHT = 20
 #: Documents whose words teach the models, at most, give or take the sampling error.
@@ -126,7 +126,7 @@ def _ratios(seen: dict[tuple[bool, int, int], int]) -> list[float]:
 
 
 def randomness(token: Column, ratios: list[float]) -> Column:
-    """Log-likelihood ratio of a token: above 0 it looks random, below 0 ordinary."""
+    """Log-likelihood ratio of a token, per pair of characters: above 0 it looks random, below 0 ordinary."""
     table = F.split(F.lit(",".join(f"{x:.4f}" for x in ratios)), ",").cast("array<double>")
     codes = F.transform(F.split(token, ""), _symbol)
     steps = F.zip_with(
@@ -134,24 +134,41 @@ def randomness(token: Column, ratios: list[float]) -> Column:
         F.slice(codes, 2, F.size(codes) - 1),
         lambda a, b: F.get(table, a * SYMBOLS + b),
     )
-    return F.when(F.length(token) > 1, F.aggregate(steps, F.lit(0.0), lambda total, x: total + x)).otherwise(0.0)
+    total = F.aggregate(steps, F.lit(0.0), lambda total, x: total + x)
+    return F.when(F.length(token) > 1, total / (F.length(token) - 1)).otherwise(0.0)
 
 
 def labelled_tokens(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Training tokens from a bounded sample of documents, chosen by a hash of their key.
 
-    Ordinary tokens are the documents' words once patterned secrets are cut
-    out. Random tokens are digests of the same texts, written as hexadecimal
-    and as base 64.
+    Ordinary tokens are the documents' words once patterned secrets are cut out, and what
+    people build from words: names in code, constants, paths and addresses with dates, and
+    also numbers that are public by nature, UUIDs. Random tokens are digests of the same texts in base 64.
     """
     share = max(1, docs.count() // TRAINING_DOCUMENTS)
     body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     sample = docs.where(F.pmod(F.xxhash64(F.col(f"`{key}`")), F.lit(share)) == 0).select(body.alias("body"))
-    plain = F.regexp_replace("body", "|".join(PATTERNS.values()), " ")
-    ordinary = sample.select(F.explode(F.split(plain, SPACES)).alias("token"), F.lit(False).alias("random"))
+    rows = sample.select("body", F.regexp_replace("body", "|".join(PATTERNS.values()), " ").alias("plain"))
+    phrases = F.regexp_extract_all("plain", F.lit("[A-Za-z]{2,}(?:[^A-Za-z]+[A-Za-z]{2,}){3}"), F.lit(0))
+    names = rows.select(F.posexplode(phrases).alias("place", "phrase")).select(_identifier("phrase", "place").alias("token"))
     digest = F.sha2("body", 256)
-    made = F.array(digest, F.base64(F.unhex(digest)), F.base64(F.unhex(F.sha2(digest, 512))))
-    return ordinary.union(sample.select(F.explode(made), F.lit(True)))
+    uuid = F.regexp_replace(F.substring(digest, 1, 32), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
+    ordinary = rows.select(F.explode(F.concat(F.split("plain", SPACES), F.array(uuid, F.upper(uuid)))).alias("token")).union(names)
+    made = F.array(*[F.base64(F.unhex(F.sha2(F.concat(digest, F.lit(str(i))), 512))) for i in range(4)])
+    return ordinary.withColumn("random", F.lit(False)).union(rows.select(F.explode(made), F.lit(True)))
+
+
+def _identifier(phrase: str, place: str) -> Column:
+    """A few neighbouring words as a name in code, a constant, a path or an address, in turn."""
+    words = F.regexp_replace(F.lower(phrase), "[^a-z]+", "_")
+    name = F.replace(F.initcap(F.replace(words, F.lit("_"), F.lit(" "))), F.lit(" "))
+    number = F.col(place)
+    dated = F.concat_ws("/", F.lit(""), 1990 + number % 40, F.lpad((number % 12 + 1).cast("string"), 2, "0"), F.replace(words, F.lit("_"), F.lit("-")))
+    styles = [words, F.upper(words), name, F.concat(F.lower(F.left(name, F.lit(1))), F.substring(name, 2, 1000)), F.replace(words, F.lit("_"), F.lit("/"))]
+    chosen = dated
+    for i, style in enumerate(styles):
+        chosen = F.when(number % (len(styles) + 1) == i, style).otherwise(chosen)
+    return chosen
 
 
 def find_secrets(docs: DataFrame, ratios: list[float], text: str = "text") -> DataFrame:

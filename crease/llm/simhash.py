@@ -24,7 +24,7 @@ BITS = 64
 #: Bytes from which on a longer word has no more weight.
 LONGEST = 12
 #: A fingerprint is cut into this many blocks to search it.
-BLOCKS = 8
+BLOCKS = 6
 
 
 def fingerprints(texts: Texts) -> np.ndarray:
@@ -177,13 +177,20 @@ def _marks(n: int, part: int, first: str | None = None, last: str | None = None)
 
 
 def fingerprinted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's fingerprint, and how alike it stays when half the text changes."""
+    """Each document's fingerprint, and how alike it stays when half the text changes.
+
+    Every fiftieth document by id is also searched for among all: ``n_near`` counts the
+    different fingerprints within three bits of its own, itself included.
+    """
     edits = half_replaced(documents(spark, data_dir))
     own = F.col("fingerprint")
-    return edits.select(
+    found = near_fingerprints(edits.where("doc_id % 50 = 0"), edits).groupBy("query").agg(F.count("*").alias("near"))
+    searched = edits.join(found, (own == F.col("query")) & (F.col("doc_id") % 50 == 0), "left")
+    return searched.select(
         "doc_id", "n_chars", "edited_sha256",
         F.lower(F.lpad(F.hex(own), 16, "0")).alias("fingerprint"),
         F.lower(F.lpad(F.hex("edited_fingerprint"), 16, "0")).alias("edited_fingerprint"),
         likeness(own, F.col("edited_fingerprint")).alias("near_edited"),
         likeness(own, F.col("next_fingerprint")).alias("near_next"),
+        F.col("near").alias("n_near"),
     )

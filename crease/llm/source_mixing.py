@@ -67,7 +67,7 @@ def sample_mix(
     ``docs`` has ``source``, a size, a positive quality weight (missing or other
     values count as 1) and a key. ``targets`` has one row per source with
     ``source``, ``source_size`` and ``target``; both columns are added to the
-    result. Null is a source of its own. The draw depends on the key and the seed
+    result. Existing columns of these names are replaced. Null is a source of its own. The draw depends on the key and the seed
     only, so runs agree; rows that repeat a key draw alike. A source ends within half a
     document of its target.
     """
@@ -75,6 +75,7 @@ def sample_mix(
     # A uniform draw in (0, 1); the exponential key is -log(draw) / quality.
     draw = (F.shiftrightunsigned(row, 12) + 0.5) / F.lit(2.0**52)
     good = F.when(F.col(f"`{quality}`") > 0, F.col(f"`{quality}`")).otherwise(F.lit(1.0))
+    docs = docs.drop("source_size", "target", "taken")
     keyed = docs.withColumn("_key", -F.log(draw) / good).withColumn(
         "_bin", F.floor(F.log2("_key") * BINS_PER_DOUBLING)
     )

@@ -61,6 +61,7 @@ def test_mix_repeats_whole_documents(spark, table):
 def test_all_stages(spark, table, scratch):
     spark.createDataFrame(table, COLUMNS).write.parquet(f"{scratch}/documents.parquet")
     pieces = corpus_pipeline.run(spark, scratch).collect()
+    assert all(len(p.ids) == p.length for p in pieces)
     ends = {}
     for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)):
         assert p.offset == ends.get(p.sequence_id, 0)
@@ -71,3 +72,13 @@ def test_all_stages(spark, table, scratch):
 def test_an_empty_table(spark, scratch):
     spark.createDataFrame([], COLUMNS).write.parquet(f"{scratch}/documents.parquet")
     assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
+def test_columns_named_like_an_operators_own_keep_their_values(spark, table):
+    extra = "score double, lang_pred string, secrets string, target int, taken int, size int, quality string"
+    rows = [(*r, 7.5, "x", "none", 1, 2, 3, "fine") for r in table if r[1] and r[0] != 404]
+    docs = spark.createDataFrame(rows, f"{COLUMNS}, {extra}")
+    for name, stage_function in corpus_pipeline.STAGES[:-1]:
+        out = stage_function(spark, docs, None)
+        assert out.schema.simpleString() == docs.schema.simpleString(), name
+        assert {tuple(r)[5:] for r in out.collect()} == {(7.5, "x", "none", 1, 2, 3, "fine")}, name

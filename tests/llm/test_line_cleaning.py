@@ -1,7 +1,8 @@
 import re
 from collections import Counter
 
-from crease.llm.line_cleaning import clean_lines, word_statistics
+from crease.llm.line_cleaning import clean_lines, cleaned_documents, word_statistics
+from tests.conftest import sf_dir
 
 PROSE = "The keeper took the ball cleanly and the crowd rose to applaud.\n"
 
@@ -54,3 +55,17 @@ def test_lines_that_are_not_prose_go(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert clean_lines(word_statistics(docs)).count() == 0
+
+
+def test_whole_corpus_fails_the_same_documents(spark):
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf_dir('odd')}/documents.parquet").collect()}
+    for r in cleaned_documents(spark, sf_dir("odd")).collect():
+        n, chars, symbols, lines, repeated = counts(texts[r.doc_id])
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (n, chars, symbols, lines, repeated)
+        assert r.base_failed == (n < 50 or 100 * repeated > 50 * n)
+        assert not (r.kept and r.base_failed)
+
+
+def test_sentences_of_other_scripts_are_prose(spark):
+    rows = [("هل هذا صحيح؟",), ("यह एक वाक्य है।",), ("これは文です。",)]
+    assert all(r.accepted for r in clean_lines(spark.createDataFrame(rows, "text string")).collect())

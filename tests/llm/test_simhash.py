@@ -4,6 +4,7 @@ import random
 import pytest
 
 from crease.llm import simhash
+from tests.conftest import sf_dir
 
 
 def table(spark, texts, ids=None):
@@ -64,3 +65,12 @@ def test_repeated_and_missing_ids(spark):
     out = simhash.half_replaced(table(spark, ["aa bb", None, "cc dd", "cc dd"], [None, 4, 4, None])).collect()
     assert len(out) == 4
     assert simhash.half_replaced(table(spark, [])).count() == 0
+
+
+def test_every_fiftieth_document_is_searched_for(spark):
+    rows = simhash.fingerprinted_documents(spark, sf_dir("odd")).collect()
+    prints = {r.fingerprint for r in rows}
+    for r in rows:
+        near = sum(bin(int(r.fingerprint, 16) ^ int(p, 16)).count("1") <= 3 for p in prints)
+        assert r.n_near == (near if r.doc_id % 50 == 0 else None)
+    assert len(rows) == 1000

@@ -37,7 +37,7 @@ def documents(spark):
     rng = random.Random(3)
     rows = [(i, "hot" if i % 3 else f"s{i % 7}", "word " * rng.randint(0, 40), "x") for i in range(3000)]
     rows += [(None, None, None, None), (5, None, "a b c", None), (5, None, "a b c", None)]
-    return spark.createDataFrame(rows, "doc_id long, source string, text string, target string").drop("target")
+    return spark.createDataFrame(rows, "doc_id long, source string, text string, target string")
 
 
 def test_sources_meet_their_targets(spark):
