@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 import crease
 from crease.sources.tables import read_table
 
+#: Size of the batches in which rows travel to Python and back. Spark's default takes ten
+#: thousand rows at a time, which is much memory for long texts.
+BATCH_BYTES = 4 << 20
+
 #: Characters that separate words, as a regular expression.
 SPACES = r"[\x20\x09-\x0D]+"
 
@@ -69,6 +73,10 @@ def _ship_package(application: str) -> None:
 def map_batches(
     df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """``mapInArrow`` for functions that use modules of this package."""
+    """``mapInArrow`` for functions that use modules of this package.
+
+    Bounds the size of Arrow batches for the session.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     _ship_package(df.sparkSession.sparkContext.applicationId)
     return df.mapInArrow(function, schema)
