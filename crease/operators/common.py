@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crease.session import ensure_checkpoint_dir
+
+#: Rows that a table may have to be sent whole to every task.
+BROADCAST_ROWS = 3_000_000
+
 
 def latest_per_key(df: DataFrame, key: str, order_col: str, columns=None) -> DataFrame:
     """For every ``key``, the row with the highest ``order_col``.
@@ -26,6 +31,22 @@ def latest_per_key(df: DataFrame, key: str, order_col: str, columns=None) -> Dat
     )
 
 
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Rows that are equal in every column (NULL equal to NULL) become one.
+
+    Equal rows have equal hashes, so only rows whose hash occurs again are shuffled and
+    compared; all others stay where they are. If very many repeat, all rows are shuffled.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    hashed = df.withColumn("_hash", F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
+    counts = hashed.select("_hash").repartition("_hash").groupBy("_hash").count()
+    again = counts.where("count > 1").select("_hash").checkpoint(eager=True)
+    if again.count() > BROADCAST_ROWS:
+        return df.distinct()
+    once = hashed.join(F.broadcast(again), "_hash", "left_anti").drop("_hash")
+    return once.union(hashed.join(F.broadcast(again), "_hash", "left_semi").drop("_hash").distinct())
+
+
 def frequent_values(df: DataFrame, keys: list[str], column: str) -> DataFrame:
     """For every key, the non-NULL value of a text column seen on most rows; ties go to the smallest.
 

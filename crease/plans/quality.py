@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions import count_where, ratio
-from crease.operators.common import delay_seconds, is_late
+from crease.operators.common import delay_seconds, distinct_rows, is_late
 
 
 def dedupe_deliveries(d: DataFrame) -> DataFrame:
     """Distinct delivery rows: equal in every column (NULL equal to NULL) become one."""
-    return d.distinct()
+    return distinct_rows(d)
 
 
 def _quality_rules(max_delay_hours: float = 6.0) -> list[tuple[str, F.Column]]:

@@ -18,11 +18,7 @@ STORE_PARTITIONS = ("competition", "year")
 
 
 def write_clean_deliveries(d: DataFrame, location: str) -> DataFrame:
-    """Write the distinct delivery rows to ``location`` and read them back.
-
-    Distinct is one aggregate over every column: Spark drops repeats inside each
-    task before the shuffle, then once more after it.
-    """
+    """Write the distinct delivery rows to ``location`` and read them back."""
     dedupe_deliveries(d).write.mode("errorifexists").parquet(location)
     return d.sparkSession.read.schema(d.schema).parquet(location)
 

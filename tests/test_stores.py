@@ -8,6 +8,7 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from crease.operators.common import distinct_rows
 from crease.plans import stores
 from crease.sources.match_sheets import current_sheets
 from tests.conftest import assert_same_rows, rows_of, sf_dir
@@ -52,3 +53,12 @@ def test_small_partitions_are_single_files(spark, scratch):
     d = spark.read.parquet(f"{sf_dir('sf0.001')}/deliveries.parquet").repartition(16)
     partitions = stores.write_delivery_store(d, f"{scratch}/store").count()
     assert len(glob.glob(f"{scratch}/store/*/*/*.parquet")) == partitions
+
+
+def test_only_repeated_rows_move_when_repeats_are_dropped(spark):
+    columns = "id", "CASE WHEN id % 2 = 0 THEN array('a', NULL) END AS names", "nullif(id % 3, 0) AS b"
+    single = spark.range(1000, numPartitions=2).selectExpr(*columns)
+    rows = single.union(single.where("id < 3")).union(single.where("id < 2"))
+    found = rows_of(distinct_rows(rows))
+    assert found[:997] == rows_of(single.where("id >= 3"))
+    assert_same_rows(found, rows_of(single))
