@@ -100,13 +100,13 @@ def pagerank(
     links = (
         edges.groupBy("src", "dst")
         .agg(F.sum("weight").alias("weight"))
-        .join(out_weight, "src")
+        .join(out_weight.hint("merge"), "src")
         .select("src", "dst", (F.col("weight") / F.col("out")).alias("share"))
         .checkpoint(eager=True)
     )
     has_out = out_weight.select(F.col("src").alias("node"), F.lit(False).alias("dangles"))
     flagged = (
-        nodes.join(has_out, "node", "left")
+        nodes.join(has_out.hint("merge"), "node", "left")
         .select("node", F.coalesce(F.col("dangles"), F.lit(True)).alias("dangles"))
         .checkpoint(eager=True)
     )
@@ -114,32 +114,23 @@ def pagerank(
     dangling = flagged.where("dangles").count() / n
     tolerance = relative_error * (1.0 - damping) ** 2 / (damping * n)
     for step in range(1, max_steps + 1):
+        # Merge joins: a broadcast would send all ranks through the driver in every step.
         flow = (
-            links.join(ranks, links.src == ranks.node)
+            links.join(ranks.hint("merge"), links.src == ranks.node)
             .groupBy("dst")
             .agg(F.sum(F.col("rank") * F.col("share")).alias("inflow"))
             .withColumnRenamed("dst", "node")
         )
         base = (1.0 - damping) / n + damping * dangling / n
-        new = flagged.join(flow, "node", "left").select(
-            "node",
-            "dangles",
-            (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank"),
-        )
-        new = _cut(new, step) if step % CHECKPOINT_EVERY == 0 else new.cache()
+        rank = F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))
+        ranks = ranks.join(flow.hint("merge"), "node", "left").select(
+            "node", "dangles", rank.alias("rank"), F.abs(rank - F.col("rank")).alias("change")
+        ).checkpoint(eager=True)
         # One small action per step: the change of this step and the rank
         # now held by dangling nodes, which the next step spreads evenly.
-        delta, dangling = (
-            new.alias("n")
-            .join(ranks.alias("o"), "node")
-            .agg(
-                F.sum(F.abs(F.col("n.rank") - F.col("o.rank"))),
-                F.coalesce(F.sum(F.when(F.col("n.dangles"), F.col("n.rank"))), F.lit(0.0)),
-            )
-            .first()
-        )
-        ranks.unpersist()
-        ranks = new
+        delta, dangling = ranks.agg(
+            F.sum("change"), F.coalesce(F.sum(F.when(F.col("dangles"), F.col("rank"))), F.lit(0.0))
+        ).first()
         if delta < tolerance:
             return ranks.select("node", "rank")
     raise RuntimeError(f"pagerank did not converge within {max_steps} steps")

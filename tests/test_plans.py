@@ -7,6 +7,7 @@ import re
 import pytest
 
 from crease import jobs
+from crease.operators.graph import pagerank
 from tests.conftest import sf_dir
 
 
@@ -32,3 +33,14 @@ def test_no_sort_or_object_aggregate_on_deliveries(spark, name):
     for i in scans:
         first = next(line for line in reversed(plan[:i]) if re.search("Aggregate|Sort|Exchange", line))
         assert "HashAggregate" in first, first
+
+
+def test_pagerank_sends_no_table_through_the_driver(spark):
+    nodes = spark.range(4).withColumnRenamed("id", "node")
+    edges = spark.createDataFrame([(0, 1, 2.0), (1, 0, 1.0), (1, 2, 1.0)], "src long, dst long, weight double")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        ranks = dict(pagerank(nodes, edges).collect())
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert abs(sum(ranks.values()) - 1) < 1e-6 and ranks[1] > ranks[0] > ranks[3]
