@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crease.functions import count_where, half_up, per_match
+from crease.operators.common import BROADCAST_ROWS
 from crease.streaming.batches import (
     fold_version,
     latest_version,
@@ -346,34 +347,43 @@ def row_digest(d: DataFrame) -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
 
 
+DIGEST_SCHEMA = T.StructType([
+    T.StructField("_digest", T.BinaryType()), T.StructField("known", T.BooleanType()), T.StructField("repeats", T.BooleanType()),
+])
+
+
 def run_dedup(stream: DataFrame, location: str) -> None:
     """Pass each distinct row once into the Parquet table ``<location>/rows``.
 
-    Spark's streaming de-duplication keeps the digests of rows already passed
-    in its state store (partitioned by digest, saved with the checkpoint), and
-    the file sink commits each batch's files in its own log, so a restart
-    neither emits a row twice nor loses one.
+    Each batch first adds its digests to the table ``<location>/digests``, marked if an earlier
+    batch had them (``known``) or the batch repeats them. Only digests are shuffled for that.
+    Rows without a mark are written where they are, and the marked ones are sorted out. Both
+    tables have a folder per batch, which a replay replaces.
     """
     base = location.rstrip("/")
-    columns = stream.columns
-    query = (
-        stream.withColumn("_digest", row_digest(stream))
-        .dropDuplicates(["_digest"])
-        .select(*columns)
-        .writeStream.format("parquet")
-        .option("path", f"{base}/rows")
-        .option("checkpointLocation", f"{base}/_checkpoint")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"de-duplication stream failed: {query.exception()}")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark, columns = batch.sparkSession, batch.columns
+        rows = batch.withColumn("_digest", row_digest(batch))
+        before = read_batches(spark, f"{base}/digests", DIGEST_SCHEMA, upto=batch_id - 1)
+        before = before.where("not known").select("_digest", F.lit(True).alias("known"))
+        counts = rows.select("_digest").repartition("_digest").groupBy("_digest").count()
+        marks = counts.join(before, "_digest", "left").select(
+            "_digest", F.coalesce("known", F.lit(False)).alias("known"), (F.col("count") > 1).alias("repeats")
+        )
+        write_batch(marks, f"{base}/digests", batch_id)
+        marked = spark.read.schema(DIGEST_SCHEMA).parquet(f"{base}/digests/batch_id={batch_id}").where("known or repeats")
+        if marked.count() <= BROADCAST_ROWS:
+            marked = F.broadcast(marked)
+        joined = rows.join(marked, "_digest", "left")
+        first = joined.where("not known").dropDuplicates(["_digest"])
+        write_batch(joined.where("known is null").union(first).select(*columns), f"{base}/rows", batch_id)
+
+    run_to_end(stream, handle, f"{base}/_checkpoint")
 
 
 def read_dedup(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.parquet(f"{location.rstrip('/')}/rows")
+    return spark.read.parquet(f"{location.rstrip('/')}/rows").drop("batch_id")
 
 
 # Reference SQL over a view named ``deliveries``: what the live jobs hold once

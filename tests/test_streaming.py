@@ -110,6 +110,15 @@ def test_dedup_emits_each_row_once_across_restarts(spark, delivery_slices, scrat
     assert_same_rows(rows_of(live.read_dedup(spark, out)), expected)
 
 
+def test_dedup_leaves_rows_that_do_not_repeat_where_they_are(spark, scratch):
+    single = spark.range(1000, numPartitions=1).selectExpr("id", "nullif(id % 3, 0) AS b")
+    single.union(single.where("id < 3")).coalesce(1).write.parquet(f"{scratch}/landing")
+    live.run_dedup(file_stream(spark, f"{scratch}/landing"), f"{scratch}/out")
+    found = live.read_dedup(spark, f"{scratch}/out")
+    assert rows_of(found.where("id >= 3")) == rows_of(single.where("id >= 3"))
+    assert_same_rows(rows_of(found), rows_of(single))
+
+
 def test_incremental_publish_equals_full_publish(spark, delivery_slices, scratch):
     out = _two_runs(spark, delivery_slices, scratch, publishing.run_incremental_publish)
     d = spark.read.parquet(os.path.join(sf_dir("odd"), "deliveries.parquet"))
