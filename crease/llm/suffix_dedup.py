@@ -1,10 +1,10 @@
 """Remove passages that a corpus repeats, found by sorting suffixes.
 
 A byte goes when a string of ``length`` bytes around it also starts anywhere else.
-Equal strings are neighbours in a sorted list of suffixes. Suffixes are compared by
-their common extension: prefix hashes tell whether two pieces of text are equal, and
-a binary search over the length finds where they part, so a comparison costs the
-logarithm of ``length``. A mergesort puts the suffixes in order, and neighbours that
+Equal strings are neighbours in a sorted list of suffixes. They are sorted by eight
+bytes at a time. Text that suffixes have in common is skipped: prefix hashes tell whether
+two pieces of text are equal, and a binary search over the length finds where they part.
+So passages that occur thousands of times cost little more than others. Neighbours that
 seem equal are checked byte by byte.
 
 Not all suffixes need to meet. Every string has an anchor, the short piece of it with
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.llm.corpus import documents, map_batches, saved
-from crease.llm.text_arrays import Texts, blocks, mix, scaled
+from crease.llm.text_arrays import Texts, blocks, mix, prefix_sums, scaled
 
 #: Length of an anchor in bytes, at most; strings shorter than twice this have shorter ones.
 ANCHOR = 32
@@ -53,11 +53,11 @@ def anchored_runs(texts: Texts, length: int) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring strings with one anchor.
 
     Returns, for each run, its text's place, its first byte, its number of strings,
-    the distance from the first byte to the anchor, and the anchor's hash.
+    the distance from the first byte to the anchor, the anchor's hash and that of the whole run.
     """
     size = min(ANCHOR, length // 2 + 1)
     if len(texts.bytes) < length:
-        return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),)
+        return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),) * 2
     h = texts.prefix_hashes()
     grams = mix(scaled(h[size:] - h[:-size], 0))
     # The place in the low bits makes the first of equal hashes the smallest.
@@ -73,7 +73,10 @@ def anchored_runs(texts: Texts, length: int) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(valid & ~np.append(False, joined))
     last = np.flatnonzero(valid & ~np.append(joined, False))
     text = np.searchsorted(texts.starts, first, "right") - 1
-    return text, first, last - first + 1, anchors[first] - first, grams[anchors[first]]
+    # Made of scrambled pieces, since a plain sum over bytes is weak for periodic text.
+    h = prefix_sums(grams)
+    digest = mix(scaled(h[last + length - size + 1] - h[first], first))
+    return text, first, last - first + 1, anchors[first] - first, grams[anchors[first]], digest
 
 
 def _short_digest(data: bytes) -> int:
@@ -85,16 +88,14 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in blocks(batches, 1):
-            text, first, n, before, anchor = anchored_runs(texts, length)
-            data = texts.bytes.tobytes()
-            digests = [_short_digest(data[a:b]) for a, b in zip(first.tolist(), (first + n + length - 1).tolist())]
+            text, first, n, before, anchor, digest = anchored_runs(texts, length)
             columns = [
                 part.column(0).take(pa.array(text)),
                 pa.array((first - texts.starts[text]).astype(np.int32)),
                 pa.array(n.astype(np.int32)),
                 pa.array(before.astype(np.int32)),
                 pa.array(anchor.view(np.int64)),
-                pa.array(digests, pa.int64()),
+                pa.array(digest.view(np.int64)),
             ]
             yield pa.record_batch(columns, names=["id", "start", "n", "before", "anchor", "digest"])
 
@@ -107,47 +108,52 @@ class SuffixSorter:
     def __init__(self, texts: Texts, length: int):
         self.bytes, self.length = texts.bytes, length
         self.hashes = texts.prefix_hashes()
+        padded = np.append(self.bytes, np.zeros(7, np.uint8))
+        #: Eight bytes from every place on, as a number that sorts like them.
+        self.words = np.ndarray(len(self.bytes), dtype=">u8", buffer=padded, strides=(1,))
 
     def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Length of the common extension of suffixes ``a`` and ``b``, by binary search on hashes."""
-        same = np.zeros(len(a), dtype=np.int64)
+        h, same = self.hashes, np.full(len(a), self.length)
+        part = np.flatnonzero(scaled(h[a + self.length] - h[a], a) != scaled(h[b + self.length] - h[b], b))
+        a, b = a[part], b[part]
+        found = np.zeros(len(part), dtype=np.int64)
         step = 1 << (self.length.bit_length() - 1)
         while step:
-            upto = np.minimum(same + step, self.length)
-            h = self.hashes
-            left, right = h[a + upto] - h[a + same], h[b + upto] - h[b + same]
-            equal = scaled(left, a) == scaled(right, b)
-            same = np.where(equal, upto, same)
+            upto = np.minimum(found + step, self.length)
+            equal = scaled(h[a + upto] - h[a + found], a) == scaled(h[b + upto] - h[b + found], b)
+            found = np.where(equal, upto, found)
             step >>= 1
+        same[part] = found
         return same
 
-    def compare(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Below 0, 0 or above 0 as suffix ``a`` comes before, equals or follows ``b``."""
-        same = self.common(a, b)
-        at = np.minimum(same, self.length - 1)
-        return np.where(same == self.length, 0, self.bytes[a + at].astype(np.int16) - self.bytes[b + at])
-
     def sort(self, suffixes: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
-        """Mergesort within groups; ``first`` and ``size`` give each suffix's group in the list.
+        """Sort within groups; ``first`` and ``size`` give each suffix's group in the list.
 
-        All merges of a step happen at once: a suffix moves by the number of
-        suffixes of the other half that belong before it, found by binary search.
+        A group is split by the next eight bytes of its suffixes. What still agrees is
+        split again from where its suffixes part, so that no common text is read twice.
         """
-        suffixes, place, width = suffixes.copy(), np.arange(len(suffixes)) - first, 1
-        while width < size.max(initial=0):
-            half = place // width
-            other = np.minimum((half ^ 1) * width, size)
-            low, high = other.copy(), np.minimum(other + width, size)
-            while len(todo := np.flatnonzero(low < high)):
-                middle = (low[todo] + high[todo]) // 2
-                order = self.compare(suffixes[first[todo] + middle], suffixes[todo])
-                # Equal suffixes keep their order: those of the left half go first.
-                ahead = order < half[todo] % 2
-                low[todo[ahead]] = middle[ahead] + 1
-                high[todo[~ahead]] = middle[~ahead]
-            moved = first + place % width + (half & ~1) * width + low - other
-            suffixes[moved] = suffixes.copy()
-            width *= 2
+        suffixes, width = suffixes.copy(), min(8, self.length)
+        place = np.flatnonzero(size > 1)
+        group, depth = first[place], np.zeros(len(place), dtype=np.int64)
+        while len(place):
+            ours = suffixes[place]
+            word = self.words[ours + np.minimum(depth, self.length - width)].astype(np.uint64) >> np.uint64(64 - 8 * width)
+            order = np.lexsort((word, group))
+            ours, word = ours[order], word[order]
+            suffixes[place] = ours
+            new = np.append(True, (group[1:] != group[:-1]) | (word[1:] != word[:-1]))
+            several = ~(new & np.append(new[1:], True))
+            place, ours, new = place[several], ours[several], new[several]
+            if len(place):
+                same = np.full(len(place), self.length)
+                rest = np.flatnonzero(~new)
+                same[rest] = self.common(ours[rest], ours[rest - 1])
+                begin = np.flatnonzero(new)
+                group = np.cumsum(new) - 1
+                depth = np.minimum.reduceat(same, begin)[group]
+                differ = depth < self.length
+                place, group, depth = place[differ], group[differ], depth[differ]
         return suffixes
 
     def equal_to_previous(self, suffixes: np.ndarray) -> np.ndarray:
@@ -184,8 +190,9 @@ def repeated_strings(
         sorter = SuffixSorter(texts, length)
         ranked = sorter.sort(starts[order], first, size)
         again = sorter.equal_to_previous(ranked) & ~new
-        string = np.searchsorted(starts, ranked)
-        repeated[string] = again | np.append(again[1:], False)
+        string = np.zeros(len(texts.bytes), dtype=np.int64)
+        string[starts] = np.arange(len(starts))
+        repeated[string[ranked]] = again | np.append(again[1:], False)
     return starts, repeated
 
 

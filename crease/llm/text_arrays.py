@@ -55,6 +55,13 @@ def scaled(differences: np.ndarray, starts: np.ndarray | int) -> np.ndarray:
     return differences * _power("down", int(starts.max(initial=0)) + 1)[starts]
 
 
+def prefix_sums(values: np.ndarray) -> np.ndarray:
+    """``h`` with ``h[j] - h[i]`` the unscaled hash of values ``i`` to ``j - 1``."""
+    h = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * _power("up", len(values)), out=h[1:])
+    return h
+
+
 class Texts:
     """A block of texts: their ``bytes`` and where each text starts and ends."""
 
@@ -68,9 +75,7 @@ class Texts:
 
     def prefix_hashes(self, letters: np.ndarray = LETTERS) -> np.ndarray:
         """``h`` with ``h[j] - h[i]`` the unscaled hash of bytes ``i`` to ``j - 1``."""
-        h = np.zeros(len(self.bytes) + 1, dtype=np.uint64)
-        np.cumsum(letters[self.bytes] * _power("up", len(self.bytes)), out=h[1:])
-        return h
+        return prefix_sums(letters[self.bytes])
 
     def word_places(self, gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start and end of every word, and the number of each text's first word (one more at the end).

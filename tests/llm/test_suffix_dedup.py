@@ -61,6 +61,17 @@ def test_suffixes_are_sorted_by_their_start():
         assert ours == sorted(data[s : s + 20] for s in suffixes[first == group])
 
 
+def test_a_passage_in_many_contexts_takes_few_comparisons(monkeypatch):
+    compared, common = [], SuffixSorter.common
+    monkeypatch.setattr(SuffixSorter, "common", lambda self, a, b: compared.append(len(a)) or common(self, a, b))
+    rng = random.Random(4)
+    strings = ["the same passage " * 5 + "".join(rng.choices("abcdefgh", k=15)) for _ in range(2000)]
+    starts, size = np.arange(2000) * 100, np.full(2000, 2000)
+    found = SuffixSorter(Texts(pa.array(["".join(strings)])), 100).sort(starts, np.zeros(2000, np.int64), size)
+    assert [strings[s // 100] for s in found] == sorted(strings)
+    assert sum(compared) < 4 * 2000
+
+
 def test_documents_report_what_was_removed(spark, scratch):
     shared = "A passage of over two hundred bytes that two documents hold. " * 4
     table = [(1, "One. " + shared), (2, shared + "Two."), (None, None), (3, ""), (3, "Three.")]
