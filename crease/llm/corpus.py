@@ -21,6 +21,9 @@ from crease.sources.tables import read_table
 #: thousand rows at a time, which is much memory for long texts.
 BATCH_BYTES = 4 << 20
 
+#: Makes Spark delete the files of a query's shuffles when the query ends, not at some later time.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 #: Characters that separate words, as a regular expression.
 SPACES = r"[\x20\x09-\x0D]+"
 
@@ -45,9 +48,20 @@ def _shared(spark: SparkSession) -> str:
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept where every executor can read it again."""
+    """``df`` computed once and kept where every executor can read it again.
+
+    What its shuffles wrote is deleted then, so that a job of many steps needs no more
+    disk than its largest step.
+    """
     _shared(df.sparkSession)
-    return df.checkpoint(eager=True)
+    conf = df.sparkSession.conf
+    before = conf.get(CLEANUP, None)
+    conf.set(CLEANUP, "true")
+    try:
+        # The setting holds for data frames made under it.
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        conf.unset(CLEANUP) if before is None else conf.set(CLEANUP, before)
 
 
 def broadcast_if_small(df: DataFrame, rows: int = 10_000) -> DataFrame:
