@@ -41,8 +41,8 @@ class LanguageModel:
         self.words = {w: i for i, w in enumerate(words)}
         self.grams = {g: i for i, g in enumerate(grams, len(words))}
         self.table = np.array([*words.values(), *grams.values()]).reshape(len(words) + len(grams), len(languages))
-        self.places: dict[bytes, int] = {}
-        self.scores = np.zeros((0, len(languages) + 1))
+        self.places: dict[bytes, int]
+        self.forget()
 
     def _backed_off(self, word: str) -> list[int]:
         """The longest known n-gram that ends at each place of an unseen word."""
@@ -75,6 +75,11 @@ class LanguageModel:
         self.places.update(zip(tokens, range(first, first + len(tokens))))
         self.scores = np.concatenate([self.scores[:first], scores])
 
+    def forget(self) -> None:
+        """Drop the scored words, which are worked out anew when needed."""
+        self.places = {}
+        self.scores = np.zeros((0, len(self.languages) + 1))
+
     def predict(self, texts: list[str]) -> list[tuple[str, float]]:
         """The most likely language of each text and a certainty; ``und`` and 0 without letters."""
         split = [t.encode().split() for t in texts]
@@ -147,6 +152,7 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") ->
             names, scores = [f[0] for f in found], [f[1] for f in found]
             batch = batch.append_column("lang_pred", pa.array(names, pa.string()))
             yield batch.append_column("score", pa.array(scores, pa.float64()))
+        shared.value.forget()  # the worker lives on, for tasks that need its memory for other things
 
     kind = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema)
     return map_batches(rest, add, f"{kind}, lang_pred string, score double")

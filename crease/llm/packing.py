@@ -26,8 +26,8 @@ SEQUENCE_LENGTH = 2048
 #: Written after the tokens of each document.
 SEPARATOR = 0
 VOCABULARY = "word_bpe_49k.json"
-#: Words whose tokens a Python worker remembers, at about 150 bytes each.
-REMEMBERED_WORDS = 1_000_000
+#: Words that a Python worker learns, at about 150 bytes each, before it forgets those that it has not met lately.
+REMEMBERED_WORDS = 1 << 18
 #: Groups that the pieces of one length are ranked in.
 RANK_GROUPS = 256
 
@@ -43,7 +43,8 @@ class WordTokens(dict):
     """Token ids of words, as little-endian 32-bit integers, each worked out once.
 
     Words repeat far more often than texts, and looking one up is much faster
-    than tokenizing it. This needs a vocabulary that ignores case, drops white
+    than tokenizing it. Most words of a large corpus are rare, so only those met
+    lately are kept. This needs a vocabulary that ignores case, drops white
     space and never joins a letter or digit with a punctuation mark after it.
     """
 
@@ -52,20 +53,30 @@ class WordTokens(dict):
         # Spark runs a task per core already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.older: dict[bytes, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
         stem = word.rstrip(b".,;:!?")
         if stem != word and stem.decode()[-1:].isalnum():
-            ids = self[stem] + self[word[len(stem) :]]
+            return self[stem] + self[word[len(stem) :]]
+        if word.isalpha() and not word.islower():
+            return self[word.lower()]
+        if word in self.older:
+            ids = self.older[word]
         elif word.isalpha():  # ASCII letters only, which need no further preparation
-            ids = pack_ids(t.id for t in self.tokenizer.model.tokenize(word.lower().decode()))
+            ids = pack_ids(t.id for t in self.tokenizer.model.tokenize(word.decode()))
         else:
             ids = pack_ids(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
         if len(self) >= REMEMBERED_WORDS:
+            self.older = dict(self)
             self.clear()
         self[word] = ids
         return ids
 
+    def forget(self) -> None:
+        self.older = {}
+        self.clear()
+
     def ids(self, text: str) -> bytes:
         """The token ids of a text, followed by the separator."""
         words = text.encode().split()  # bytes split at ASCII white space only
@@ -78,7 +89,7 @@ def pack_ids(ids: Iterable[int]) -> bytes:
 
 @cache
 def word_tokens(path: str) -> WordTokens:
-    """One memory of words for all tasks of a Python worker."""
+    """One tokenizer for all tasks of a Python worker."""
     return WordTokens(path)
 
 
@@ -110,6 +121,7 @@ def tokenized_pieces(
             if rows:
                 keys = batch.select([0, 1]).take(pa.array(source, pa.int64())).columns
                 yield pa.record_batch([*keys, *columns], names=["row_id", "key", *PIECES, *extra])
+        words.forget()  # the worker lives on, for tasks that need its memory for other things
 
     rows = docs.select(
         F.monotonically_increasing_id().alias("row_id"), F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text")

@@ -43,6 +43,19 @@ def test_tokens_match_the_tokenizer_on_whole_texts(spark):
     sequences(rows)
 
 
+def test_a_bounded_number_of_words_is_remembered(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 50)
+    words, tokenizer = packing.WordTokens(PATH), Tokenizer.from_file(PATH)
+    for i in range(40):
+        text = " ".join(f"The Keeper's w{i}x{j}, {chr(97 + i % 26) * (j + 1)}." for j in range(20))
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(words.ids(text), dtype="<u4").tolist() == [*expected, packing.SEPARATOR]
+        assert len(words) + len(words.older) <= 100
+        assert b"the" in words or b"the" in words.older
+    words.forget()
+    assert not words and not words.older
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_plan_places_every_piece_once_and_wastes_little(seed):
     rng = random.Random(seed)
