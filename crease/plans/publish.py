old_version_cleanup: sum up each load of deliveries in one pass

Symptom: Adding a load to the live reports read its deliveries four times, once for each table of sums. A live store that takes many loads repeated this every time.
Evidence: On 425,437 deliveries in 19 yearly loads, the event log shows 33.3 million rows read and 75 CPU seconds, nearly all in scans of the deliveries. On 42,347 deliveries, a cluster of 3 executors had read 3.35 million rows when it was stopped for using over 1500 MB of driver memory.
Fix: The four sets of keys are now grouping sets of one aggregate. Its result is stored for as long as the four tables are written from it, then deleted. The batch publish uses the same aggregate.
Effect: at 1 GB of input CPU 2038 -> 1147 s, shuffle 0.87 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 26.44 -> 11.49 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 5963 -> 3057 s, shuffle 5.08 -> 5.24 GB, spill 0.00 -> 0.00 GB, read 158.33 -> 67.96 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 1 GB of input CPU 1796 -> 1145 s, shuffle 0.92 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 26.61 -> 11.71 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.plans import views
-from crease.plans.report_state import report_states, reports_from_states
+from crease.plans.report_state import delivery_sums, report_states, reports_from_states
 from crease.plans.reports import REPORTS
 from crease.schema import REPORT_INPUT_COLUMNS
 from crease.session import ensure_checkpoint_dir
@@ -49,13 +49,13 @@ def _row_counts(spark: SparkSession, location: str, names, label: str) -> DataFr
 def publish_reports(d: DataFrame, location: str) -> DataFrame:
     """Write the thirteen reports under ``location`` and return their row counts.
 
-    The deliveries are summed up first, in one pass for each of four small states that hold
-    all that the reports need; the reports are then computed and written side by side. The
+    The deliveries are summed up first, in one pass for all of the four small states that
+    hold what the reports need; the reports are then computed and written side by side. The
     counts are those of the rows written, by reading each output back.
     """
     check_report_input(d)
     ensure_checkpoint_dir(d.sparkSession)
-    states = dict(side_by_side(lambda item: (item[0], item[1].checkpoint()), report_states(d).items()))
+    states = report_states(d, delivery_sums(d).checkpoint())
     side_by_side(lambda item: write_report(item[1], location, item[0]), reports_from_states(states).items())
     return _row_counts(d.sparkSession, location, REPORTS, "report")
 

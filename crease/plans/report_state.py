@@ -40,18 +40,35 @@ STATE_SCHEMAS = {
 }
 
 
-def report_states(d: DataFrame) -> dict[str, DataFrame]:
-    """The states of some deliveries. Each is a hash aggregate over the columns it needs."""
+def delivery_sums(d: DataFrame) -> DataFrame:
+    """The sums of all states in one table, from one pass over some deliveries.
+
+    The keys of each state are a grouping set. ``state`` names the one that a row belongs
+    to; keys of other states are null there.
+    """
     counts = {
         "wickets": count_where(reports.is_wicket()),
         "sixes": count_where(F.col("runs_batter") == 6),
         "fours": count_where(F.col("runs_batter") == 4),
         "deliveries": F.count(F.lit(1)),
     }
-    return {
-        name: d.groupBy(*keys).agg(*[counts.get(s, F.sum(s)).cast("bigint").alias(s) for s in _SUMS[name]])
-        for name, keys in _KEYS.items()
-    }
+    sums = dict.fromkeys(s for names in _SUMS.values() for s in names)
+    sets = {name: list(keys) for name, keys in _KEYS.items()}
+    # No other state has the first key of a state.
+    state = F.coalesce(*[F.when(F.grouping(keys[0]) == 0, F.lit(name)) for name, keys in sets.items()])
+    return d.groupingSets(list(sets.values()), *[k for keys in sets.values() for k in keys]).agg(
+        state.alias("state"), *[counts.get(s, F.sum(s)).cast("bigint").alias(s) for s in sums]
+    )
+
+
+def report_states(d: DataFrame, sums: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The states of some deliveries.
+
+    Each use of a state reads the deliveries, unless ``sums`` has their :func:`delivery_sums`
+    as stored by the caller.
+    """
+    sums = delivery_sums(d) if sums is None else sums
+    return {name: sums.where(F.col("state") == name).select(*keys, *_SUMS[name]) for name, keys in _KEYS.items()}
 
 
 def added_up(name: str, parts: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.plans.publish import check_report_input, dashboard_datasets, side_by_side
-from crease.plans.report_state import STATE_SCHEMAS, added_up, report_states, reports_from_states
+from crease.plans.report_state import STATE_SCHEMAS, added_up, delivery_sums, report_states, reports_from_states
 from crease.plans.views import check_top_n
 from crease.schema import REPORT_INPUT_COLUMNS, REPORT_SCHEMAS
 from crease.sources.report_io import ReportNotFound
@@ -41,7 +41,8 @@ def add_deliveries(store: Snapshots, d: DataFrame, added: dict[str, str] | None
     """
     check_report_input(d)
     before = store.latest()
-    new = dict(side_by_side(lambda s: (_state(s[0]), store.write(s[1], _state(s[0]))), report_states(d).items()))
+    with store.aside(delivery_sums(d)) as sums:
+        new = dict(side_by_side(lambda s: (_state(s[0]), store.write(s[1], _state(s[0]))), report_states(d, sums).items()))
     states = {
         name: store.spark.read.schema(schema).parquet(*before.tables.get(_state(name), []), new[_state(name)])
         for name, schema in STATE_SCHEMAS.items()

@@ -47,6 +47,38 @@ def test_states_hold_no_sort_of_deliveries(deliveries):
         assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
 
 
+def test_states_keep_null_keys_and_repeated_rows(spark):
+    columns = {
+        "match_id": "bigint", "year": "int", "batting_team": "string", "win_outcome": "string", "toss_decision": "string",
+        "batter": "string", "bowler": "string", "over": "int", "wicket_kind": "string",
+        "runs_batter": "int", "runs_total": "int", "runs_bowler": "int", "valid_ball": "int",
+    }
+    six = (1, 2020, "A", None, "bat", "b", None, 3, "bowled", 6, 7, 6, 1)
+    d = spark.createDataFrame([six, six, (None,) * 13], ", ".join(f"`{c}` {kind}" for c, kind in columns.items()))
+    found = {name: set(rows_of(state)) for name, state in report_states(d).items()}
+    assert found == {
+        "match": {("A", 2020, 1, None, "bat", 12, 14, 2, 2, 2, 0), (None, None, None, None, None, None, None, None, 0, 0, 0)},
+        "batter": {("b", 12, 2), (None, None, None)},
+        "bowler": {(None, 12, 2, 2)},
+        "over": {(3, "bowled", 12, 2), (None, None, None, 1)},
+    }
+    assert not any(rows_of(state) for state in report_states(d.limit(0)).values())
+
+
+def test_a_load_reads_its_deliveries_once(spark, deliveries, scratch):
+    store, reads = Snapshots(spark, scratch), []
+    write = store.write
+
+    def noted(df, table):
+        reads.append(df.inputFiles() == deliveries.inputFiles())
+        return write(df, table)
+
+    store.write = noted
+    publishing.add_deliveries(store, deliveries)
+    assert reads.count(True) == 1
+    assert os.listdir(f"{scratch}/_aside") == []
+
+
 def test_folding_at_any_time_keeps_every_value(spark, deliveries, every_value, scratch):
     store, other = Snapshots(spark, scratch), Snapshots(spark, scratch)
     first, second, third = thirds(deliveries)
